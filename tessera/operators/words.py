@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.functions.text import space_tokens
 
@@ -135,7 +136,7 @@ def bigram_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc_casefold(s: pd.Series) -> pd.Series:
     """Unicode NFKC normalization followed by full case folding (Arrow-batched)."""
     return s.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t).casefold())

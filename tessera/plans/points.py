@@ -222,3 +222,67 @@ def windowed_cell_counts_late(spark: SparkSession, folder: str) -> DataFrame:
     timed = points.where(F.col("batch_ts").isNotNull())
     kept = timeline.drop_late_rows(timed, "batch_ts", "arrived_at", delay_hours=24)
     return timeline.hourly_cell_counts(G.assign_cells(kept))
+
+
+# Reference SQL (DuckDB) over the table views, used by the tests.  Points:
+# delete parentheses, take the first two comma fields, require strict
+# decimal syntax and a finite 32-bit value whose truncation is in 1..10000.
+PARSE_POINTS_SQL = r"""
+WITH f AS (
+  SELECT line_id,
+         regexp_extract(translate(line, '()', ''), '^([^,]*)', 1) AS fx,
+         regexp_extract(translate(line, '()', ''), '^[^,]*,([^,]*)', 1) AS fy,
+         regexp_matches(translate(line, '()', ''), '^[^,]*,.*[^,]') AS two
+  FROM point_lines
+), n AS (
+  SELECT line_id, two,
+    CASE WHEN regexp_full_match(fx, '[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*')
+         THEN TRY_CAST(regexp_replace(fx, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS FLOAT) END AS x,
+    CASE WHEN regexp_full_match(fy, '[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*')
+         THEN TRY_CAST(regexp_replace(fy, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS FLOAT) END AS y
+  FROM f
+)
+SELECT line_id, x, y FROM n
+WHERE two AND isfinite(x) AND isfinite(y)
+  AND trunc(x) BETWEEN 1 AND 10000 AND trunc(y) BETWEEN 1 AND 10000
+"""
+
+CELL_COUNTS_SQL = f"""
+WITH p AS ({PARSE_POINTS_SQL}),
+c AS (SELECT (10000 - CAST(trunc(y) AS BIGINT)) // 20 AS cell_row,
+             (CAST(trunc(x) AS BIGINT) - 1) // 20 AS cell_col FROM p)
+SELECT cell_row * 500 + cell_col + 1 AS cell_id, cell_row, cell_col, count(*) AS point_count
+FROM c GROUP BY cell_row, cell_col
+"""
+
+# Neighborhood by equi-join of every cell with the eight offsets, instead
+# of the library's scatter-and-sum.
+RELATIVE_DENSITY_SQL = f"""
+WITH c AS ({CELL_COUNTS_SQL}),
+o AS (SELECT * FROM (VALUES (-1,-1),(-1,0),(-1,1),(0,-1),(0,1),(1,-1),(1,0),(1,1)) t(dr, dc)),
+touched AS (
+  SELECT DISTINCT c.cell_row + o.dr AS r, c.cell_col + o.dc AS k FROM c, o
+  WHERE c.cell_row + o.dr BETWEEN 0 AND 499 AND c.cell_col + o.dc BETWEEN 0 AND 499
+  UNION SELECT cell_row, cell_col FROM c
+),
+sums AS (
+  SELECT t.r, t.k, coalesce(max(own.point_count), 0) AS point_count,
+         coalesce(sum(nb.point_count), 0) AS neighbor_sum
+  FROM touched t
+  LEFT JOIN c own ON own.cell_row = t.r AND own.cell_col = t.k
+  LEFT JOIN o ON true
+  LEFT JOIN c nb ON nb.cell_row = t.r + o.dr AND nb.cell_col = t.k + o.dc
+  GROUP BY t.r, t.k
+)
+SELECT r * 500 + k + 1 AS cell_id, r AS cell_row, k AS cell_col,
+       CAST(point_count AS BIGINT) AS point_count, CAST(neighbor_sum AS BIGINT) AS neighbor_sum,
+       CAST(((least(r + 1, 499) - greatest(r - 1, 0) + 1) * (least(k + 1, 499) - greatest(k - 1, 0) + 1) - 1) AS INTEGER) AS neighbor_count,
+       point_count * ((least(r + 1, 499) - greatest(r - 1, 0) + 1) * (least(k + 1, 499) - greatest(k - 1, 0) + 1) - 1) / CAST(neighbor_sum AS DOUBLE) AS score
+FROM sums WHERE neighbor_sum > 0
+"""
+
+TOP_K_CELLS_SQL = f"""
+WITH s AS ({RELATIVE_DENSITY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY score DESC, cell_id) AS INTEGER) AS rank, cell_id, score
+FROM s ORDER BY score DESC, cell_id LIMIT 100
+"""

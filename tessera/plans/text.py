@@ -106,3 +106,18 @@ def pairs_saved(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "write_pairs")
     write_pairs(word_counts(spark, folder), out, "word", "count")
     return read_saved_lines(spark, out)
+
+
+# Reference SQL (DuckDB) over the table views, used by the tests: tokens of
+# a line are its split on ' ' after trailing spaces are removed; an empty
+# line is one empty token and a line of spaces none.
+WORD_COUNTS_SQL = """
+WITH t AS (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM text_lines
+)
+SELECT word, count(*) AS count FROM t GROUP BY word
+"""
+
+COUNT_LINES_SQL = "SELECT count(*) AS line_count FROM text_lines"

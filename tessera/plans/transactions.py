@@ -241,3 +241,44 @@ def rows_saved(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "write_rows")
     write_rows(stats_by_item_count(spark, folder), out)
     return read_saved_lines(spark, out)
+
+
+# Reference SQL (DuckDB) over the table views, used by the tests.  Fields
+# come from DuckDB's own split; totals need strict decimal syntax.
+PARSE_TRANSACTIONS_SQL = r"""
+WITH d AS (SELECT DISTINCT line_id, line FROM trans_lines),
+f AS (
+  SELECT line_id, string_split(line, ',') AS f,
+         len(string_split(regexp_replace(line, ',+$', ''), ',')) AS n
+  FROM d
+)
+SELECT line_id, f[1] AS trans_id, f[2] AS cust_id,
+  CASE WHEN regexp_full_match(f[3], '[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*')
+        AND isfinite(TRY_CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE))
+       THEN TRY_CAST(regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END AS total,
+  CASE WHEN regexp_full_match(f[4], '[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*')
+       THEN TRY_CAST(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS num_items,
+  regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS description
+FROM f WHERE n >= 5
+"""
+
+STATS_BY_ITEM_COUNT_SQL = f"""
+WITH t AS ({PARSE_TRANSACTIONS_SQL})
+SELECT num_items, sum(total) AS sum_total, avg(total) AS avg_total,
+       min(total) AS min_total, max(total) AS max_total
+FROM t WHERE total >= 200 GROUP BY num_items
+"""
+
+CUSTOMER_COUNTS_SQL = f"""
+WITH t AS ({PARSE_TRANSACTIONS_SQL})
+SELECT cust_id, count(*) AS tx_count FROM t WHERE total >= 200 GROUP BY cust_id
+"""
+
+# The original formulation: two per-customer counts joined, then the test.
+HIGH_VALUE_CUSTOMERS_SQL = f"""
+WITH t AS ({PARSE_TRANSACTIONS_SQL}),
+base AS (SELECT cust_id, count(*) AS n FROM t WHERE total >= 200 GROUP BY cust_id),
+high AS (SELECT cust_id, count(*) AS n FROM t WHERE total > 600 GROUP BY cust_id)
+SELECT DISTINCT high.cust_id FROM high JOIN base ON high.cust_id = base.cust_id
+WHERE high.n * 3 > base.n
+"""
