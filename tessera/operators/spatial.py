@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
+from tessera.functions.text import bind_columns
 from tessera.operators.grid import STANDARD_GRID, Grid, expand_neighbors
 
 _HASH_RANGE = 1 << 53
@@ -180,14 +181,39 @@ def hotspot_regions(scores: DataFrame, min_score: float = 3.0, grid: Grid = STAN
     )
 
 
-def _nearest(centers: list[tuple[float, float]]) -> Column:
-    """Struct (d2, id) of the nearest center; ties go to the lower id."""
+def _with_nearest(df: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
+    """Add ``near`` = struct(d2, id) of the nearest center; ties go to the lower id.
+
+    The squared distances form one array per row; ``array_position`` of its
+    minimum is the first (lowest) index reaching it.
+    """
     x, y = F.col("x"), F.col("y")
-    cands = [
-        F.struct(((x - cx) * (x - cx) + (y - cy) * (y - cy)).alias("d2"), F.lit(i).alias("id"))
-        for i, (cx, cy) in enumerate(centers)
-    ]
-    return F.least(*cands) if len(cands) > 1 else cands[0]
+    dists = F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centers])
+    df = bind_columns(df, {"_d": dists})
+    best = F.array_min("_d")
+    near = F.struct(best.alias("d2"), (F.array_position("_d", best) - 1).cast("int").alias("id"))
+    return df.withColumn("near", near).drop("_d")
+
+
+def _seed_centers(weighted: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    """Starting centers from Spark ML's k-means on the weighted points."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    n_points = weighted.count()
+    if n_points == 0:
+        return []
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(weighted)
+    model = KMeans(k=min(k, n_points), seed=seed, weightCol="w", maxIter=50, tol=1e-6).fit(vectors)
+    centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    if len(centers) < k:
+        extra = weighted.orderBy(F.xxhash64(F.lit(seed), "x", "y")).limit(k).collect()
+        for r in extra:
+            if len(centers) >= k:
+                break
+            if (r.x, r.y) not in centers:
+                centers.append((r.x, r.y))
+    return centers
 
 
 def kmeans(
@@ -200,10 +226,11 @@ def kmeans(
     """Lloyd's k-means on 2-D points until the centers stop moving.
 
     Points are first reduced to distinct coordinates with a weight, which
-    the rounds then scan from cache.  Each round is one aggregation into k
-    rows (the only data the driver sees).  Starting centers are the k
-    distinct points with the smallest seeded hash; a center left without
-    points is moved to the point farthest from its center.  Returns the
+    the rounds then scan from cache.  Starting centers come from Spark ML's
+    weighted k-means (k-means|| seeding); exact rounds follow, each one
+    aggregation into k rows (the only data the driver sees), until the
+    assignment is a fixed point.  A center left without points is moved
+    to the point farthest from its center.  Returns the
     centers used for the final assignment with that assignment's counts and
     sum of squared distances: ``center_id, cx, cy, point_count, sse``.
     """
@@ -213,15 +240,12 @@ def kmeans(
         .agg(F.count(F.lit(1)).alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    start = (
-        weighted.orderBy(F.xxhash64(F.lit(seed), "x", "y"), "x", "y").limit(k).collect()
-    )
-    centers = [(r.x, r.y) for r in start]
+    centers = _seed_centers(weighted, k, seed)
     if not centers:
         weighted.unpersist()
         raise ValueError("no points to cluster")
     for _ in range(max_rounds):
-        near = weighted.withColumn("near", _nearest(centers))
+        near = _with_nearest(weighted, centers)
         stats = {
             r.id: r
             for r in near.groupBy(F.col("near.id").alias("id"))
