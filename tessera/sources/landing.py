@@ -8,7 +8,7 @@ two filters over one scan.  ``parse_*`` keeps the accepted rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import (
@@ -58,15 +58,30 @@ def classify_point_lines(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFr
     return df.withColumn("reason", reason).drop("_fx", "_fy", "_two")
 
 
-def parse_points(lines: DataFrame, grid: Grid = STANDARD_GRID, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid points only: ``line_id, x, y`` plus any ``keep`` columns."""
-    return (
-        classify_point_lines(lines, grid)
-        .where(F.col("reason").isNull())
-        .select("line_id", *keep, "x", "y")
+def _fail_on(reason: Column, what: str) -> Column:
+    """A filter that raises on the first row with a reason (kept by Catalyst)."""
+    return F.coalesce(
+        F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit(f"invalid {what} line: "), reason))),
+        F.lit(True),
     )
 
 
+def parse_points(
+    lines: DataFrame, grid: Grid = STANDARD_GRID, keep: tuple[str, ...] = (), on_error: str = "drop"
+) -> DataFrame:
+    """Valid points only: ``line_id, x, y`` plus any ``keep`` columns.
+
+    ``on_error='drop'`` leaves invalid lines out (see :func:`point_quarantine`);
+    ``'fail'`` stops the job at the first one.
+    """
+    classified = classify_point_lines(lines, grid)
+    if on_error == "fail":
+        classified = classified.where(_fail_on(F.col("reason"), "point"))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    return classified.where(F.col("reason").isNull()).select("line_id", *keep, "x", "y")
+
+
 def point_quarantine(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Rejected point lines with the first reason each fails."""
     return (
@@ -114,15 +129,22 @@ def classify_transaction_lines(lines: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_total", "_items")
 
 
-def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = (), on_error: str = "drop") -> DataFrame:
     """Parsed rows of lines with at least five fields, one per ``line_id``.
 
     Columns: ``line_id, trans_id, cust_id, total, num_items, description``
     plus any ``keep`` columns of the landed table.  Parsing happens before
-    the de-duplicating shuffle so that only typed columns travel.
+    the de-duplicating shuffle so that only typed columns travel.  With
+    ``on_error='fail'`` a line with too few fields stops the job.
     """
+    classified = classify_transaction_lines(lines)
+    if on_error == "fail":
+        short = F.when(F.col("n_fields") < 5, F.lit("fields"))
+        classified = classified.where(_fail_on(short, "transaction"))
+    elif on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return distinct_lines(
-        classify_transaction_lines(lines)
+        classified
         .where(F.col("n_fields") >= 5)
         .select(
             "line_id",
