@@ -36,14 +36,15 @@ def classify_point_lines(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFr
     that applies: 'fields' (under two fields), 'number' (not a finite
     32-bit float), 'domain' (truncated coordinate outside the grid).
     """
-    bare = F.translate(F.col("line"), "()", "")
+    parts = F.split(F.translate(F.col("line"), "()", ""), ",", 2)
+    df = bind_columns(lines, {"_fx": F.get(parts, 0), "_rest": F.get(parts, 1)})
     df = bind_columns(
-        lines,
+        df,
         {
-            "_fx": F.regexp_extract(bare, r"^([^,]*)", 1),
-            "_fy": F.regexp_extract(bare, r"^[^,]*,([^,]*)", 1),
-            # At least two fields remain after dropping trailing empty ones.
-            "_two": bare.rlike(r"^[^,]*,.*[^,]"),
+            "_fy": F.substring_index("_rest", ",", 1),
+            # At least two fields remain after dropping trailing empty ones
+            # when something other than a comma follows the first comma.
+            "_two": F.coalesce(F.col("_rest").rlike("[^,]"), F.lit(False)),
         },
     )
     df = bind_columns(df, {"x": strict_float("_fx"), "y": strict_float("_fy")})
@@ -55,7 +56,7 @@ def classify_point_lines(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFr
         .when(F.col("x").isNull() | F.col("y").isNull(), F.lit("number"))
         .when(~F.coalesce(inside, F.lit(False)), F.lit("domain"))
     )
-    return df.withColumn("reason", reason).drop("_fx", "_fy", "_two")
+    return df.withColumn("reason", reason).drop("_fx", "_rest", "_fy", "_two")
 
 
 def _fail_on(reason: Column, what: str) -> Column:
