@@ -102,7 +102,9 @@ def mix_sources(
     misses = placed.groupBy("_source").agg(
         *[F.abs(F.sum(F.col("size") * _copies(o)) - F.first("target")).alias(f"_{i}") for i, o in enumerate(offsets)]
     )
-    nearest = F.array_min(F.array(*[F.struct(F.col(f"_{i}"), o) for i, o in enumerate(offsets)]))["col2"]
+    nearest = F.array_min(
+        F.array(*[F.struct(F.col(f"_{i}").alias("miss"), o.alias("offset")) for i, o in enumerate(offsets)])
+    )["offset"]
     chosen = misses.select("_source", nearest.alias("_offset"))
     return placed.join(chosen, "_source").withColumn("copies", _copies(F.col("_offset"))).drop(*inner)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, sharding, token_counts
+from tessera.llm import mixing, near_dedup, packing, repeated_spans, sharding, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return repeated_spans.remove_repeated_sentences(table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
