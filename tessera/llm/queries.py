@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, near_dedup, packing, repeated_spans, sharding, token_counts
+from tessera.llm import mixing, near_dedup, packing, repeated_spans, sharding, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,27 @@ def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_dedup.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def crc32_fold(column: str, folds: int) -> Column:
+    """A fold from 0 on by the id alone; a null id counts as an empty text."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Fitted on the labelled documents outside the held-out fold."""
+    labels = table(spark, folder, "labels").filter(crc32_fold("doc_id", 5) != 0).select("doc_id", "toxic")
+    return toxicity.fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one in five is held out from learning."""
+    scored = toxicity.score_toxicity(
+        table(spark, folder, "documents").select("doc_id", "text"), toxicity_model(spark, folder)
+    )
+    return scored.select(
+        "doc_id",
+        (crc32_fold("doc_id", 5) == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
