@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, near_dedup, packing, repeated_spans, sharding, token_counts, toxicity
+from tessera.llm import (
+    mixing,
+    near_dedup,
+    packing,
+    repeated_spans,
+    sharding,
+    token_counts,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +89,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector among those of its label."""
+    return vector_dedup.duplicate_vectors(table(spark, folder, "embeddings"))
