@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    language_model,
     mixing,
     near_dedup,
     packing,
@@ -99,3 +100,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector among those of its label."""
     return vector_dedup.duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; one in ten is held out from learning."""
+    return language_model.score_texts(table(spark, folder, "documents"), crc32_fold("doc_id", 10) == 0)
