@@ -37,16 +37,22 @@ SKETCHES = 8  # a pair at similarity 0.8 shares none of them with probability 0.
 SKETCH_RUNS = 2
 BLOCK_ROWS = 500
 TEXTS_AT_ONCE = 256
+_LAST = np.uint64((1 << 64) - 1)
+_ORDERS = mix(np.arange(1, 2 * 64 + 1, dtype=np.uint64)).reshape(-1, 2) | np.uint64(1)
 
 
 def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, size: int = SKETCH_RUNS) -> np.ndarray:
     """The ``size`` smallest runs under each random order, hashed in text order."""
-    keys = np.empty(sketches, dtype=np.uint64)
-    for i in range(sketches):
-        order = mix(runs ^ mix(np.uint64(i + 1).reshape(1)))
-        least = np.sort(np.argpartition(order, size - 1)[:size]) if len(order) > size else np.arange(len(order))
-        keys[i] = run_hashes(np.append(order[least], np.uint64(i)), size + 1)[0]
-    return keys
+    keys = np.empty((sketches, size + 1), dtype=np.uint64)
+    for i, (change, factor) in enumerate(_ORDERS[:sketches]):
+        order = (runs ^ change) * factor  # runs are well mixed already
+        least = []
+        for _ in range(min(size, len(order))):
+            least.append(int(order.argmin()))
+            order[least[-1]] = _LAST
+        keys[i] = i
+        keys[i, : len(least)] = runs[sorted(least)]
+    return np.array([run_hashes(key, size + 1)[0] for key in keys])
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -106,7 +112,8 @@ def text_links(texts: DataFrame, similarity: float) -> DataFrame:
     sketches = materialize(texts.mapInArrow(_sketched, "node long, key long").distinct(), "sketches")
     first = sketches.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("_n")).filter("_n > 1")
     shared = materialize(sketches.join(first.drop("_n"), "key"), "shared-sketches")
-    candidates = texts.join(shared.select("node").distinct(), "node", "left_semi")
+    # Both sides of the joins below grow with the corpus, so none is broadcast at any size.
+    candidates = texts.join(shared.select("node").distinct().hint("merge"), "node", "left_semi")
     words = materialize(candidates.mapInArrow(_worded, "node long, words binary").dropDuplicates(["node"]), "words")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +123,7 @@ def text_links(texts: DataFrame, similarity: float) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    both = pairs.join(words.toDF("b", "words_b"), "b").join(words.toDF("a", "words_a"), "a")
+    both = pairs.join(words.toDF("b", "words_b").hint("merge"), "b").join(words.toDF("a", "words_a").hint("merge"), "a")
     to_first = materialize(both.select("a", "b", "words_a", "words_b").mapInArrow(aligned, "a long, b long"), "links")
     joined = connected_components(to_first)
 
@@ -153,17 +160,36 @@ def _compare(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
             root[c] = c = root[root[c]]
         return c
 
+    # No alignment shares more runs than the two texts have in common.
+    size = np.array([len(r) for r in runs])
+    enough = _in_common(runs) * (1 + similarity) >= similarity * (size[:, None] + size) - 1e-6
     links = []
-    for i in range(len(node)):
-        for j in range(i + 1, len(node)):
-            if side[i] == side[j] != 2 or top(component[i]) == top(component[j]) or min(keys[i] & keys[j]) != here:
-                continue
-            if aligned_similarity(runs[i], runs[j], similarity) >= similarity:
-                links.append((node[i], node[j]))
-                root[top(component[i])] = top(component[j])
+    for i, j in zip(*map(np.ndarray.tolist, np.nonzero(np.triu(enough, 1))), strict=True):
+        if side[i] == side[j] != 2 or top(component[i]) == top(component[j]) or min(keys[i] & keys[j]) != here:
+            continue
+        if aligned_similarity(runs[i], runs[j], similarity) >= similarity:
+            links.append((node[i], node[j]))
+            root[top(component[i])] = top(component[j])
     return links
 
 
+def _in_common(runs: list[np.ndarray]) -> np.ndarray:
+    """How many runs each two texts have in common."""
+    text = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+    _, column, number = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    shared = number[column] > 1
+    _, column = np.unique(column[shared], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    text, column = text[shared][order], column[order]
+    common = np.zeros((len(runs), len(runs)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):  # so many runs at a time
+        a, b = np.searchsorted(column, (start, start + 4096))
+        has = np.zeros((len(runs), 4096), dtype=np.float32)
+        has[text[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    return common
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, text_id, class_id, kept`` for every row of ``docs``.
 
