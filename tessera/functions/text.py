@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # bare fraction, optional exponent), padded by characters up to U+0020.
 # No hex, no 'NaN'/'Infinity', no 'd'/'f' type suffixes, all of which a
 # bare cast would accept.  Spark's cast itself trims the same padding.
-DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
+DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 # A decimal integer with an optional sign, padded likewise.
-INTEGER_PATTERN = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$"
+INTEGER_PATTERN = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def trim_control(c: Column | str) -> Column:
     other control characters), wider than Spark's ``trim`` which only
     removes spaces.
     """
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def split_fields(c: Column | str, sep: str = ",") -> Column:
@@ -63,7 +63,7 @@ def field_count(c: Column | str, sep: str = ",") -> Column:
     minimum.
     """
     esc = "\\" + sep
-    return F.size(F.split(F.regexp_replace(_col(c), esc + "+$", ""), esc, -1))
+    return F.size(F.split(F.regexp_replace(_col(c), esc + r"+\z", ""), esc, -1))
 
 
 def field(fields: Column, i: int) -> Column:
@@ -102,7 +102,7 @@ def space_tokens(c: Column | str) -> Column:
     An empty line gives one empty token, a line of spaces none.
     """
     line = _col(c)
-    body = F.regexp_replace(line, " +$", "")
+    body = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))
@@ -126,7 +126,7 @@ def plain_double_text(c: Column | str) -> Column:
     1.2345E7 becomes 12345000.0 and 1.5E-4 becomes 0.00015.
     """
     s = java_double_text(c)
-    pat = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    pat = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
     sign = F.regexp_extract(s, pat, 1)
     lead = F.regexp_extract(s, pat, 2)
     frac = F.regexp_extract(s, pat, 3)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
+from tessera.sources.tables import shared_dir
 from tessera.functions.text import bind_columns
 from tessera.operators.grid import STANDARD_GRID, Grid, expand_neighbors
 
@@ -170,6 +171,8 @@ def hotspot_regions(scores: DataFrame, min_score: float = 3.0, grid: Grid = STAN
     hot = scores.where(F.col("score") >= min_score).select(
         "cell_id", "cell_row", "cell_col", "point_count"
     )
+    shared_dir(scores.sparkSession)
+    hot = hot.checkpoint()  # at most one row per cell; every round below reads it
     labels = connected_regions(hot, grid)
     labelled = hot.join(labels, "cell_id")
     w = Window.partitionBy("label")
@@ -221,7 +224,6 @@ def kmeans(
     k: int = 12,
     seed: int = 42,
     tolerance: float = 1e-9,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Lloyd's k-means on 2-D points until the centers stop moving.
 
@@ -244,7 +246,7 @@ def kmeans(
     if not centers:
         weighted.unpersist()
         raise ValueError("no points to cluster")
-    for _ in range(max_rounds):
+    while True:
         near = _with_nearest(weighted, centers)
         stats = {
             r.id: r
@@ -276,5 +278,3 @@ def kmeans(
                 rows, "center_id int, cx double, cy double, point_count long, sse double"
             )
         centers = moved
-    weighted.unpersist()
-    raise RuntimeError(f"k-means did not converge in {max_rounds} rounds")

@@ -22,7 +22,7 @@ from tessera.functions.text import space_tokens
 # Unicode White_Space characters, as a Java regular-expression class.
 WHITE_SPACE_RUN = r"[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 # Leading or trailing characters of general category P (punctuation).
-EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
+EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+\z"
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def line_stats_per_file(lines: DataFrame) -> DataFrame:
             "file",
             F.length("line").alias("chars"),
             F.size(space_tokens("line")).alias("tokens"),
-            F.col("line").rlike(r"^[ \t]+$").alias("blank"),
+            F.col("line").rlike(r"^[ \t]+\z").alias("blank"),
         )
         .groupBy("file")
         .agg(

@@ -94,12 +94,12 @@ def late_point_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return layouts.grid_coverage(parse_points(spark, folder), read_table(spark, folder, "grids", spread=False))
+    return layouts.grid_coverage(parse_points(spark, folder), read_table(spark, folder, "grids"))
 
 
 def density_report_multi_grid(spark: SparkSession, folder: str) -> DataFrame:
     return layouts.top_cells_per_layout(
-        parse_points(spark, folder), read_table(spark, folder, "grids", spread=False), k=10
+        parse_points(spark, folder), read_table(spark, folder, "grids"), k=10
     )
 
 

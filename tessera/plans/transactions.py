@@ -152,15 +152,13 @@ def run_transaction_report(
     spark = lines.sparkSession
     _check_out(spark, out)
     obs = Observation("trans_lines")
-    classified = landing.classify_transaction_lines(lines).observe(
+    classified = landing.classify_transaction_lines(landing.distinct_lines(lines)).observe(
         obs,
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("n_fields") < 5).alias("rejected_lines"),
     )
-    tx = landing.distinct_lines(
-        classified.where(F.col("n_fields") >= 5).select(
-            "line_id", "trans_id", "cust_id", "total", "num_items", "description"
-        )
+    tx = classified.where(F.col("n_fields") >= 5).select(
+        "line_id", "trans_id", "cust_id", "total", "num_items", "description"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     results = {
         "transactions": tx,

@@ -93,8 +93,8 @@ def point_quarantine(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; rows sharing an id are capture copies."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``; rows sharing an id are capture copies, equal in every column."""
+    return lines.distinct()
 
 
 def classify_transaction_lines(lines: DataFrame) -> DataFrame:

@@ -8,20 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
-
-    A table stored as fewer splittable pieces than the cluster has cores
-    (one small file of one row group, say) would be parsed by a single
-    task; with ``spread`` such a scan is dealt round-robin over all cores.
-    Large tables already scan as many partitions and are left as they are.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

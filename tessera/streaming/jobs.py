@@ -29,8 +29,6 @@ CELL_COUNT_SCHEMA = "cell_id bigint, point_count bigint"
 TOP_SCHEMA = "rank int, cell_id bigint, score double"
 WORD_SCHEMA = "word string, count bigint"
 CUSTOMER_SCHEMA = "cust_id string, base_count bigint, high_count bigint"
-# Capture copies of a line land together; state for their ids is kept this long.
-DUPLICATE_HORIZON = "1 day"
 
 
 def line_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -119,8 +117,12 @@ def stream_word_counts(lines: DataFrame, root: str) -> CommitLog:
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated ``line_id`` rows, keeping bounded state via the watermark."""
-    return lines.withWatermark("arrived_at", DUPLICATE_HORIZON).dropDuplicatesWithinWatermark(["line_id"])
+    """Drop repeated ``line_id`` rows, however late they or their first copy arrive.
+
+    Every id seen is kept as state, so large streams should run with the
+    RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    return lines.dropDuplicates(["line_id"])
 
 
 def stream_high_value_customers(lines: DataFrame, root: str) -> CommitLog:
@@ -169,7 +171,7 @@ def stream_windowed_cell_counts(lines: DataFrame, root: str, delay: str = "24 ho
 
     Append mode emits each hour window once the watermark has passed it.
     """
-    cells = _valid_cells(lines.where(F.col("batch_ts").isNotNull()))
+    cells = G.assign_cells(landing.parse_points(lines.where(F.col("batch_ts").isNotNull()), keep=("batch_ts",)))
     counts = (
         cells.withWatermark("batch_ts", delay)
         .groupBy(F.window("batch_ts", "1 hour").alias("w"), "cell_id")
