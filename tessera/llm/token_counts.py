@@ -41,8 +41,8 @@ class PieceCounter:
         self._counts = dict(self.single)
 
     def _merge(self, pieces: list[str]) -> list[int]:
-        """Token counts by the library; it puts the first space back itself."""
-        return [len(ids) for ids in self._model.encode([p[1:] for p in pieces], num_threads=1)]
+        """Token counts by the library; it puts the first space back itself, but not before an empty text."""
+        return [len(ids) or 1 for ids in self._model.encode([p[1:] for p in pieces], num_threads=1)]
 
     def count(self, text: str | None) -> int:
         if not text:
