@@ -75,8 +75,8 @@ def crc32_fold(column: str, folds: int) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """Fitted on the labelled documents outside the held-out fold."""
-    labels = table(spark, folder, "labels").filter(crc32_fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, folder, "labels").filter(crc32_fold("doc_id", 5) != 0)
+    return toxicity.fit_toxicity(table(spark, folder, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

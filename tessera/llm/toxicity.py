@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import materialize
+
 #: Insults that count even where no label shows them.
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "dumb", "loser", "scum", "worthless", "pathetic", "disgusting", "retard", "bastard")
 #: Phrases in which a term is harmless.
@@ -112,15 +114,19 @@ def _matcher(weights: tuple[tuple[str, float], ...], harmless: tuple[str, ...])
     return Matcher(weights, harmless)
 
 
-def fit_toxicity(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
-    """Learn a model from ``text`` and ``toxic`` (0 or 1; others are left out).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
+    """Learn a model from the texts of ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, toxic``).
 
-    At most ``max_texts`` labelled texts are used, chosen by a hash of the text;
-    the lexicon keeps the ``max_terms`` strongest terms.  Without any labels of
-    either kind, the given lexicon and a fixed curve are used.
+    At most ``max_texts`` labelled documents are used, chosen by a hash of the
+    doc_id; labels other than 0 and 1 are left out.  The lexicon keeps the
+    ``max_terms`` strongest terms.  Without labels of both kinds, the given
+    lexicon and a fixed curve are used.
     """
-    known = labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sample = known.orderBy(F.xxhash64("text"), "toxic").limit(max_texts)
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    # The ids are bounded, so they go to the texts and no text is shuffled.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = materialize(texts.dropDuplicates(["doc_id"]).select("text", "toxic"), "labelled-texts")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
