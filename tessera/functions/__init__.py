@@ -13,6 +13,7 @@ from tessera.functions.text import (
     strict_int,
     trim_control,
 )
+from tessera.functions.time import utc_day, utc_hour
 
 __all__ = [
     "bind_columns",
@@ -26,4 +27,6 @@ __all__ = [
     "strict_float",
     "strict_int",
     "trim_control",
+    "utc_day",
+    "utc_hour",
 ]

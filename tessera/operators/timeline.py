@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_day, utc_hour
+
 
 def daily_cell_counts(cells: DataFrame, ts: str = "batch_ts") -> DataFrame:
     """Points per UTC day of ``ts`` and cell; rows without a time are left out."""
     return (
         cells.where(F.col(ts).isNotNull())
-        .groupBy(F.to_date(F.col(ts)).alias("day"), "cell_id")
+        .groupBy(utc_day(ts).alias("day"), "cell_id")
         .agg(F.count(F.lit(1)).alias("point_count"))
     )
 
@@ -60,7 +62,7 @@ def drop_late_rows(rows: DataFrame, event: str = "batch_ts", arrival: str = "arr
     maximum over days (one row per day), and a running maximum within each
     day (partitioned by day).
     """
-    day = F.to_date(arrival)
+    day = utc_day(arrival)
     instants = rows.groupBy(arrival).agg(F.max(event).alias("_m")).withColumn("_day", day)
     per_day = instants.groupBy("_day").agg(F.max("_m").alias("_dm"))
     days_before = per_day.select(
@@ -87,6 +89,6 @@ def drop_late_rows(rows: DataFrame, event: str = "batch_ts", arrival: str = "arr
 
 def hourly_cell_counts(cells: DataFrame, event: str = "batch_ts") -> DataFrame:
     """Points per UTC hour of ``event`` and cell."""
-    return cells.groupBy(F.date_trunc("hour", event).alias("window_start"), "cell_id").agg(
+    return cells.groupBy(utc_hour(event).alias("window_start"), "cell_id").agg(
         F.count(F.lit(1)).alias("point_count")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_hour
+
 MIN_TOTAL = 200.0
 HIGH_TOTAL = 600.0
 FACTOR = 3
@@ -256,7 +258,7 @@ def spend_bands(
 def hourly_stats(tx: DataFrame, high_total: float = HIGH_TOTAL) -> DataFrame:
     """Rows, valid totals, spend and high rows per UTC hour of arrival."""
     return (
-        tx.groupBy(F.date_trunc("hour", "arrived_at").alias("hour"))
+        tx.groupBy(utc_hour("arrived_at").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
             F.count("total").alias("valid_totals"),

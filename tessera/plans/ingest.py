@@ -1,85 +1,107 @@
-"""Restartable ingestion and day-by-day merges into stored tables.
+"""Restartable ingestion and day merges into stored tables.
 
 Every job here can be stopped at any point and rerun, over the same or a
 grown input, and ends with the table one uninterrupted run would give:
 
-* ingestion skips lines already stored or quarantined (an anti-join on
-  ``line_id`` against committed data) and commits new rows as one unit;
-* day merges record each merged landing day in the commit log and skip
-  days already there.
+* ingestion skips lines already stored, accepted or not (an anti-join on
+  ``line_id`` against committed data), and writes new ones in one pass;
+* merges record the landing days they covered in the commit log, skip
+  those days later, and add one folder of counts for all new days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_day
 from tessera.operators import grid as G
 from tessera.operators import words as W
 from tessera.plans.store import CommitLog, write_folder
 from tessera.sources import landing
 from tessera.sources.tables import new_run_dir, read_table
 
+POINT_COLUMNS = ("line_id", "file", "line_no", "x", "y", "cell_id", "batch_ts", "arrived_at")
+TRANSACTION_COLUMNS = (
+    "trans_id", "cust_id", "total", "num_items", "description", "line_id", "arrived_at", "file", "line_no"
+)
+QUARANTINE_COLUMNS = ("line_id", "file", "line_no", "line", "reason")
 POINT_SCHEMA = (
-    "line_id bigint, file string, line_no int, x float, y float, cell_id bigint, "
-    "batch_ts timestamp, arrived_at timestamp"
+    "line_id bigint, file string, line_no int, line string, reason string, x float, y float, cell_id bigint, "
+    "batch_ts timestamp, arrived_at timestamp, accepted boolean"
 )
-QUARANTINE_SCHEMA = "line_id bigint, file string, line_no int, line string, reason string"
-ACCEPTED_SCHEMA = (
-    "trans_id string, cust_id string, total double, num_items int, description string, "
-    "line_id bigint, arrived_at timestamp, file string, line_no int"
+TRANSACTION_SCHEMA = (
+    "line_id bigint, file string, line_no int, line string, reason string, trans_id string, cust_id string, "
+    "total double, num_items int, description string, arrived_at timestamp, accepted boolean"
 )
-CELL_TABLE_SCHEMA = "cell_id bigint, point_count bigint, last_day date"
-WORD_TABLE_SCHEMA = "word string, count bigint, last_day date"
+CELL_DELTA_SCHEMA = "cell_id bigint, point_count bigint, last_day date"
+WORD_DELTA_SCHEMA = "word string, count bigint, last_day date"
 RETRY_SUFFIX = ".retry"
 
 
 def without_redeliveries(lines: DataFrame, known_files: DataFrame) -> DataFrame:
     """Drop lines of '<path>.retry' files whose original '<path>' is known.
 
-    The known paths are distinct file names, one row per landed file; the
-    anti-join matches each retry line against them by the stripped path.
+    The files to skip are found from file names alone, one row per landed
+    file, so the lines themselves are read once.
     """
-    is_retry = F.col("file").endswith(RETRY_SUFFIX)
-    original = F.expr(f"substring(file, 1, length(file) - {len(RETRY_SUFFIX)})")
-    retries = lines.where(is_retry).withColumn("_original", original)
-    originals = known_files.select(F.col("file").alias("_original")).distinct()
-    kept_retries = retries.join(originals, "_original", "left_anti").drop("_original")
-    return lines.where(~is_retry).unionByName(kept_retries)
+    copies = known_files.select(F.concat("file", F.lit(RETRY_SUFFIX)).alias("file")).distinct()
+    retries = lines.select("file").where(F.col("file").endswith(RETRY_SUFFIX)).distinct()
+    return lines.join(retries.join(copies, "file", "left_semi"), "file", "left_anti")
+
+
+def store_lines(classified: DataFrame, log: CommitLog, columns: tuple[str, ...]) -> dict[str, str]:
+    """Write classified lines once, accepted and rejected ones in folders of their own.
+
+    Only rejected lines keep their text.  Returns the folders to commit.
+    """
+    rows = classified.withColumns(
+        {"line": F.when(F.col("reason").isNotNull(), F.col("line")), "accepted": F.col("reason").isNull()}
+    ).select(*dict.fromkeys(QUARANTINE_COLUMNS + columns), "accepted")
+    return {"lines": write_folder(rows, log.new_folder("lines"), "accepted")}
+
+
+def loaded_points(log: CommitLog) -> DataFrame:
+    """The typed points stored so far."""
+    return log.read("lines", POINT_SCHEMA).where("accepted").select(*POINT_COLUMNS)
+
+
+def loaded_transactions(log: CommitLog) -> DataFrame:
+    """The accepted transaction lines stored so far, one row per line."""
+    return log.read("lines", TRANSACTION_SCHEMA).where("accepted").select(*TRANSACTION_COLUMNS)
+
+
+def quarantined(log: CommitLog) -> DataFrame:
+    """The rejected lines stored so far, with their reasons."""
+    schema = "line_id bigint, file string, line_no int, line string, reason string, accepted boolean"
+    return log.read("lines", schema).where("NOT accepted").select(*QUARANTINE_COLUMNS)
 
 
 def run_ingest_points(lines: DataFrame, root: str, grid: G.Grid = G.STANDARD_GRID) -> CommitLog:
     """Load new point lines into ``root``: typed points and a quarantine.
 
     Lines already committed (loaded or quarantined) are skipped by
-    ``line_id``; re-delivered '.retry' copies of present files are skipped.
-    One commit makes the new points and quarantined lines visible together.
+    ``line_id``.  A '.retry' file is skipped when its original is among
+    ``lines`` or was stored by an earlier run.
     """
-    spark = lines.sparkSession
-    log = CommitLog(spark, root)
-    seen = log.read("points", POINT_SCHEMA).select("line_id").unionByName(
-        log.read("quarantine", QUARANTINE_SCHEMA).select("line_id")
-    )
-    fresh = without_redeliveries(lines, lines.select("file")).join(seen, "line_id", "left_anti")
-    classified = landing.classify_point_lines(fresh, grid)
-    good = G.assign_cells(classified.where(F.col("reason").isNull()), grid).select(
-        "line_id", "file", "line_no", "x", "y", "cell_id", "batch_ts", "arrived_at"
-    )
-    bad = classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "file", "line_no", "line", "reason"
-    )
-    folders = {
-        "points": write_folder(good, log.new_folder("points")),
-        "quarantine": write_folder(bad, log.new_folder("quarantine")),
-    }
-    log.commit(folders)
+    log = CommitLog(lines.sparkSession, root)
+    stored = log.read("lines", POINT_SCHEMA)
+    known = lines.select("file").unionByName(stored.select("file"))
+    fresh = without_redeliveries(lines.join(stored.select("line_id"), "line_id", "left_anti"), known)
+    cell = G.bin_columns(
+        F.col("x"), F.col("y"), grid.x_min, grid.x_max, grid.y_min, grid.y_max, grid.cell_size, grid.n_cols
+    )["cell_id"]
+    classified = landing.classify_point_lines(fresh, grid).withColumn("cell_id", cell)
+    log.commit(store_lines(classified, log, POINT_COLUMNS))
     return log
 
 
 def ingest_points(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest ``point_lines`` into a new table; returns the typed points."""
     log = run_ingest_points(read_table(spark, folder, "point_lines"), new_run_dir(spark, "ingest_points"))
-    return log.read("points", POINT_SCHEMA)
+    return loaded_points(log)
 
 
 def run_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
@@ -89,24 +111,10 @@ def run_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
     row per ``trans_id`` is derived from them by :func:`latest_transactions`,
     so applying lines in any order, or twice, gives the same table.
     """
-    spark = lines.sparkSession
-    log = CommitLog(spark, root)
-    seen = log.read("accepted", ACCEPTED_SCHEMA).select("line_id").unionByName(
-        log.read("quarantine", QUARANTINE_SCHEMA).select("line_id")
-    )
-    fresh = landing.distinct_lines(lines.join(seen, "line_id", "left_anti"))
-    classified = landing.classify_transaction_lines(fresh)
-    good = classified.where(F.col("reason").isNull()).select(
-        "trans_id", "cust_id", "total", "num_items", "description", "line_id", "arrived_at", "file", "line_no"
-    )
-    bad = classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "file", "line_no", "line", "reason"
-    )
-    folders = {
-        "accepted": write_folder(good, log.new_folder("accepted")),
-        "quarantine": write_folder(bad, log.new_folder("quarantine")),
-    }
-    log.commit(folders)
+    log = CommitLog(lines.sparkSession, root)
+    stored = log.read("lines", TRANSACTION_SCHEMA).select("line_id")
+    fresh = landing.distinct_lines(lines.join(stored, "line_id", "left_anti"))
+    log.commit(store_lines(landing.classify_transaction_lines(fresh), log, TRANSACTION_COLUMNS))
     return log
 
 
@@ -129,68 +137,63 @@ def latest_transactions(accepted: DataFrame) -> DataFrame:
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest ``trans_lines`` into a new table; returns one row per transaction."""
     log = run_ingest_transactions(read_table(spark, folder, "trans_lines"), new_run_dir(spark, "ingest_transactions"))
-    return latest_transactions(log.read("accepted", ACCEPTED_SCHEMA))
+    return latest_transactions(loaded_transactions(log))
 
 
-def _landing_days(lines: DataFrame) -> list:
-    """The distinct UTC landing days, in order (one row per day reaches the driver)."""
-    return [r[0] for r in lines.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
+def run_day_merges(
+    lines: DataFrame, root: str, items: Callable[[DataFrame], DataFrame], key: str, count: str
+) -> CommitLog:
+    """Add the counts of all landing days not merged yet to the table at ``root``.
+
+    ``items`` turns lines into one row per counted item, with ``key`` and
+    the lines' ``day``.  However many days are new, the lines are read once
+    for the days (one column) and once for their items.  The new counts
+    are committed together with the names of their days, so a rerun or a
+    restart neither loses nor doubles a day.  :func:`merged_counts` gives
+    the table.
+    """
+    log = CommitLog(lines.sparkSession, root)
+    dated = lines.withColumn("day", utc_day("arrived_at"))
+    merged = log.keys()
+    # One row per landing day reaches the driver.
+    days = [r.day for r in dated.select("day").distinct().collect() if r.day and str(r.day) not in merged]
+    if days:
+        added = items(dated.where(F.col("day").isin(days))).groupBy(key).agg(
+            F.count(F.lit(1)).alias(count), F.max("day").alias("last_day")
+        )
+        log.commit({"added": write_folder(added, log.new_folder("added"))}, keys=sorted(map(str, days)))
+    return log
 
 
-def _merge_counts(current: DataFrame, day_counts: DataFrame, key: str, count: str, day) -> DataFrame:
-    """Add one day's counts to a stored table: known keys gain, new keys appear."""
-    added = day_counts.select(key, F.col(count).alias("_add"))
-    merged = current.join(added, key, "full_outer")
-    return merged.select(
-        key,
-        (F.coalesce(F.col(count), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("long").alias(count),
-        F.when(F.col("_add").isNotNull(), F.lit(day).cast("date")).otherwise(F.col("last_day")).alias("last_day"),
+def merged_counts(log: CommitLog, schema: str, key: str, count: str) -> DataFrame:
+    """The merged table: total count per key, and the last day that added to it."""
+    return log.read("added", schema).groupBy(key).agg(
+        F.sum(count).alias(count), F.max("last_day").alias("last_day")
     )
 
 
-def run_day_merges(lines: DataFrame, root: str, day_counts, key: str, count: str, schema: str) -> CommitLog:
-    """Fold each landing day's counts into the table at ``root``, once per day.
+def run_cell_count_merge(lines: DataFrame, root: str) -> CommitLog:
+    """Merge new landing days of point lines; re-delivered '.retry' files do not count."""
 
-    ``day_counts(day_lines)`` turns one day's lines into ``key, count``
-    rows.  Each merged table version is a new folder committed with its day
-    as key; days already committed are skipped, so reruns and restarts
-    neither lose nor double any day.  The stored table is read back from
-    its folder each day, which also keeps the lineage short.
-    """
-    spark = lines.sparkSession
-    log = CommitLog(spark, root)
-    done = log.keys()
-    for day in _landing_days(lines):
-        if str(day) in done:
-            continue
-        day_lines = lines.where(F.to_date("arrived_at") == F.lit(day))
-        current = log.read("table", schema, latest_only=True)
-        merged = _merge_counts(current, day_counts(day_lines), key, count, day)
-        log.commit({"table": write_folder(merged, log.new_folder("table"))}, key=str(day))
-    return log
+    def points(new_lines: DataFrame) -> DataFrame:
+        kept = without_redeliveries(new_lines, lines.select("file"))
+        return G.assign_cells(landing.parse_points(kept, keep=("day",)))
+
+    return run_day_merges(lines, root, points, "cell_id", "point_count")
 
 
 def incremental_cell_count_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge ``point_lines`` day by day into a stored per-cell count table."""
-    lines = read_table(spark, folder, "point_lines")
-    known = lines.select("file")
+    """Merge the landing days of ``point_lines`` into a stored per-cell count table."""
+    log = run_cell_count_merge(read_table(spark, folder, "point_lines"), new_run_dir(spark, "cell_count_merge"))
+    return merged_counts(log, CELL_DELTA_SCHEMA, "cell_id", "point_count")
 
-    def day_counts(day_lines: DataFrame) -> DataFrame:
-        points = landing.parse_points(without_redeliveries(day_lines, known))
-        return G.cell_counts(G.assign_cells(points)).select("cell_id", "point_count")
 
-    log = run_day_merges(
-        lines, new_run_dir(spark, "cell_count_merge"), day_counts, "cell_id", "point_count", CELL_TABLE_SCHEMA
-    )
-    return log.read("table", CELL_TABLE_SCHEMA, latest_only=True)
+def run_word_count_merge(lines: DataFrame, root: str) -> CommitLog:
+    """Merge new landing days of text lines."""
+    return run_day_merges(lines, root, lambda new_lines: W.tokenize(new_lines, keep=("day",)), "word", "count")
 
 
 def incremental_word_count_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge ``text_lines`` day by day into a stored word-count table."""
-    lines = read_table(spark, folder, "text_lines")
-
-    def day_counts(day_lines: DataFrame) -> DataFrame:
-        return W.word_counts(W.tokenize(day_lines, keep=()))
-
-    log = run_day_merges(lines, new_run_dir(spark, "word_count_merge"), day_counts, "word", "count", WORD_TABLE_SCHEMA)
-    return log.read("table", WORD_TABLE_SCHEMA, latest_only=True)
+    """Merge the landing days of ``text_lines`` into a stored word-count table."""
+    log = run_word_count_merge(read_table(spark, folder, "text_lines"), new_run_dir(spark, "word_count_merge"))
+    return merged_counts(log, WORD_DELTA_SCHEMA, "word", "count")

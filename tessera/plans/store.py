@@ -5,7 +5,7 @@ fresh name, plus commit markers ``_commits/<n>``.  A data folder becomes
 part of the table only when the marker naming it is complete (Spark's
 ``_SUCCESS`` file), so a job stopped at any point leaves the table as it
 was: rerunning it writes new folders and never deletes anything.  Each
-marker also records a key (a landing day, a run) so that work already
+marker also records keys (landing days, a batch id) so that work already
 committed is skipped on rerun.
 """
 
@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.sources.tables import list_dir, path_exists
 
@@ -32,28 +33,30 @@ class CommitLog:
         return f"{self.root}/_commits/{n:010d}"
 
     def commits(self) -> list[dict]:
-        """Complete commits in order, each ``{"n", "folders", "key"}``."""
+        """Complete commits in order, each ``{"n", "folders", "keys"}``."""
         return list(self._cache)
 
     def _load(self) -> list[dict]:
-        out = []
-        for name in list_dir(self.spark, f"{self.root}/_commits"):
-            if not name.isdigit() or not path_exists(self.spark, f"{self._marker(int(name))}/_SUCCESS"):
-                continue
-            text = self.spark.read.text(self._marker(int(name))).first()[0]
-            out.append(json.loads(text))
+        markers = [
+            self._marker(int(name))
+            for name in list_dir(self.spark, f"{self.root}/_commits")
+            if name.isdigit() and path_exists(self.spark, f"{self._marker(int(name))}/_SUCCESS")
+        ]
+        if not markers:
+            return []
+        out = [json.loads(row[0]) for row in self.spark.read.text(markers).collect()]
         return sorted(out, key=lambda c: c["n"])
 
     def new_folder(self, kind: str) -> str:
         """A fresh, never used data folder name for ``kind``."""
-        return f"{self.root}/{kind}/part-{uuid.uuid4().hex}"
+        return f"{self.root}/{kind}/part=p{uuid.uuid4().hex}"
 
-    def commit(self, folders: dict[str, str], key: str | None = None) -> int:
+    def commit(self, folders: dict[str, str], keys: Iterable[str] = ()) -> int:
         """Make written data folders visible as one commit."""
         # Number past every marker folder, complete or left by a stopped run.
         names = [int(x) for x in list_dir(self.spark, f"{self.root}/_commits") if x.isdigit()]
         n = max(names + [c["n"] for c in self._cache], default=-1) + 1
-        record = {"n": n, "folders": folders, "key": key}
+        record = {"n": n, "folders": folders, "keys": list(keys)}
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
             "errorifexists"
         ).text(self._marker(n))
@@ -61,7 +64,7 @@ class CommitLog:
         return n
 
     def keys(self) -> set[str]:
-        return {c["key"] for c in self.commits() if c.get("key") is not None}
+        return {key for c in self.commits() for key in c["keys"]}
 
     def read(self, kind: str, schema: str, latest_only: bool = False) -> DataFrame:
         """The committed folders of ``kind`` as one DataFrame (empty if none)."""
@@ -70,13 +73,11 @@ class CommitLog:
             folders = folders[-1:]
         if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        # Folders may be partitioned themselves, so Spark needs their common root.
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}").parquet(*folders)
+        return rows.select(StructType.fromDDL(schema).names)
 
 
-def write_folder(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
+def write_folder(df: DataFrame, path: str, *partition_by: str) -> str:
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

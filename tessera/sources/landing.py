@@ -23,9 +23,6 @@ from tessera.functions.text import (
 )
 from tessera.operators.grid import STANDARD_GRID, Grid
 
-POINT_REASONS = ("fields", "number", "domain")
-TRANSACTION_REASONS = ("fields", "total", "items", "customer")
-
 
 def classify_point_lines(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Add ``x``, ``y`` (32-bit floats) and ``reason`` to every point line.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import grid as G
 from tessera.operators import transactions as T
 from tessera.operators import words as W
-from tessera.plans.ingest import ACCEPTED_SCHEMA, QUARANTINE_SCHEMA, latest_transactions
+from tessera.plans.ingest import TRANSACTION_COLUMNS, store_lines
 from tessera.plans.store import CommitLog, write_folder
 from tessera.sources import landing
 
@@ -51,7 +51,7 @@ def _run(stream: DataFrame, root: str, mode: str, handle) -> CommitLog:
     def each(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in done:
             return
-        log.commit(handle(batch, log), key=str(batch_id))
+        log.commit(handle(batch, log), keys=[str(batch_id)])
         done.add(str(batch_id))
 
     query = (
@@ -142,30 +142,19 @@ def high_value_from(table: DataFrame) -> DataFrame:
 
 
 def stream_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
-    """Accepted lines and quarantined lines of each batch, committed together."""
+    """Store each batch's accepted and rejected lines, as batch ingestion does.
+
+    Read them with ``loaded_transactions``, ``latest_transactions`` and
+    ``quarantined`` of :mod:`tessera.plans.ingest`.
+    """
     classified = landing.classify_transaction_lines(_distinct_lines(lines))
 
     def handle(batch: DataFrame, log: CommitLog) -> dict:
-        good = batch.where(F.col("reason").isNull()).select(
-            "trans_id", "cust_id", "total", "num_items", "description", "line_id", "arrived_at", "file", "line_no"
-        )
-        bad = batch.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "line", "reason")
-        return {
-            "accepted": write_folder(good, log.new_folder("accepted")),
-            "quarantine": write_folder(bad, log.new_folder("quarantine")),
-        }
+        return store_lines(batch, log, TRANSACTION_COLUMNS)
 
     return _run(classified, root, "append", handle)
 
 
-def ingested_table(log: CommitLog) -> DataFrame:
-    return latest_transactions(log.read("accepted", ACCEPTED_SCHEMA))
-
-
-def quarantined(log: CommitLog) -> DataFrame:
-    return log.read("quarantine", QUARANTINE_SCHEMA)
-
-
 def stream_windowed_cell_counts(lines: DataFrame, root: str, delay: str = "24 hours") -> CommitLog:
     """Hourly event-time counts per cell; late rows behind the watermark dropped.
 

@@ -1,8 +1,11 @@
 import datetime as dt
 
+import pytest
+
 from tessera.plans import ingest as I
 from tessera.plans.store import CommitLog
 from tessera.sources.tables import new_run_dir
+from tessera.streaming.jobs import TRANS_LINES_SCHEMA, line_stream, stream_ingest_transactions
 from tests.conftest import line_table
 
 
@@ -15,9 +18,9 @@ def test_point_ingest_is_idempotent_and_skips_retries(spark):
     grown = first.unionByName(retry).unionByName(lonely)
     log = I.run_ingest_points(grown, root)
     log = I.run_ingest_points(grown, root)
-    pts = sorted(r.line_id for r in log.read("points", I.POINT_SCHEMA).collect())
+    pts = sorted(r.line_id for r in I.loaded_points(log).collect())
     assert pts == [1, 3, 20]
-    assert [r.reason for r in log.read("quarantine", I.QUARANTINE_SCHEMA).collect()] == ["fields"]
+    assert [r.reason for r in I.quarantined(log).collect()] == ["fields"]
 
 
 def test_interrupted_commit_is_invisible(spark):
@@ -37,22 +40,71 @@ def test_transaction_upsert_latest_arrival_wins(spark):
     root = new_run_dir(spark, "test_tx")
     I.run_ingest_transactions(late, root)
     log = I.run_ingest_transactions(late.unionByName(early), root)
-    table = {r.trans_id: r.total for r in I.latest_transactions(log.read("accepted", I.ACCEPTED_SCHEMA)).collect()}
+    table = {r.trans_id: r.total for r in I.latest_transactions(I.loaded_transactions(log)).collect()}
     assert table == {"7": 250.0, "8": 5.0}
 
 
+def test_retry_of_a_stored_file_is_skipped_when_only_new_lines_are_passed(spark):
+    root = new_run_dir(spark, "test_stored_retry")
+    I.run_ingest_points(line_table(spark, ["1,1"], start_id=1, file="p/a.txt"), root)
+    log = I.run_ingest_points(line_table(spark, ["1,1"], start_id=9, file="p/a.txt.retry"), root)
+    assert [r.line_id for r in I.loaded_points(log).collect()] == [1]
+
+
+def test_ingest_after_a_stop_before_the_commit(spark, monkeypatch):
+    lines = line_table(spark, ["7,C,100,1,x", "8,D,5,1,z", "short"])
+    root = new_run_dir(spark, "test_stop")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CommitLog, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            I.run_ingest_transactions(lines, root)
+    assert I.loaded_transactions(CommitLog(spark, root)).count() == 0
+    log = I.run_ingest_transactions(lines, root)
+    assert sorted(r.trans_id for r in I.loaded_transactions(log).collect()) == ["7", "8"]
+    assert [(r.line, r.reason) for r in I.quarantined(log).collect()] == [("short", "fields")]
+
+
+def word_table(log):
+    rows = I.merged_counts(log, I.WORD_DELTA_SCHEMA, "word", "count").collect()
+    return {r.word: (r["count"], str(r.last_day)) for r in rows}
+
+
 def test_day_merge_counts_each_day_once(spark):
-    days = [dt.datetime(2026, 11, d, 8) for d in (1, 2, 3)]
-    lines = line_table(spark, ["a b"], start_id=1, arrived_at=days[0])
-    for i, d in enumerate(days[1:]):
-        lines = lines.unionByName(line_table(spark, ["a"], start_id=10 + i, arrived_at=d))
+    first = line_table(spark, ["a b"], start_id=1, arrived_at=dt.datetime(2026, 11, 1, 8))
+    later = line_table(spark, ["a"], start_id=10, arrived_at=dt.datetime(2026, 11, 2, 8)).unionByName(
+        line_table(spark, ["a c"], start_id=11, arrived_at=dt.datetime(2026, 11, 3, 8))
+    )
     root = new_run_dir(spark, "test_merge")
-    from tessera.operators import words as W
+    I.run_word_count_merge(first, root)
+    I.run_word_count_merge(first.unionByName(later), root)
+    log = I.run_word_count_merge(first.unionByName(later), root)
+    assert word_table(log) == {"a": (3, "2026-11-03"), "b": (1, "2026-11-01"), "c": (1, "2026-11-03")}
+    assert log.keys() == {"2026-11-01", "2026-11-02", "2026-11-03"}
+    assert len(log.commits()) == 2
+
+
+def test_cell_merge_leaves_out_a_retry_that_lands_on_a_later_day(spark):
+    first = line_table(spark, ["1,1", "bad"], start_id=1, file="p/a.txt", arrived_at=dt.datetime(2026, 11, 1))
+    retry = line_table(spark, ["1,1"], start_id=5, file="p/a.txt.retry", arrived_at=dt.datetime(2026, 11, 2))
+    alone = line_table(spark, ["1,1"], start_id=7, file="p/b.txt.retry", arrived_at=dt.datetime(2026, 11, 3))
+    root = new_run_dir(spark, "test_cell_merge")
+    I.run_cell_count_merge(first, root)
+    log = I.run_cell_count_merge(first.unionByName(retry).unionByName(alone), root)
+    rows = I.merged_counts(log, I.CELL_DELTA_SCHEMA, "cell_id", "point_count").collect()
+    assert [(r.point_count, str(r.last_day)) for r in rows] == [(2, "2026-11-03")]
 
-    def counts(day_lines):
-        return W.word_counts(W.tokenize(day_lines, keep=()))
 
-    I.run_day_merges(lines, root, counts, "word", "count", I.WORD_TABLE_SCHEMA)
-    log = I.run_day_merges(lines, root, counts, "word", "count", I.WORD_TABLE_SCHEMA)
-    table = {r.word: (r["count"], str(r.last_day)) for r in log.read("table", I.WORD_TABLE_SCHEMA, latest_only=True).collect()}
-    assert table == {"a": (3, "2026-11-03"), "b": (1, "2026-11-01")}
+def test_streamed_lines_far_behind_are_kept_and_a_restart_adds_only_new_ones(spark):
+    source, root = new_run_dir(spark, "late_source"), new_run_dir(spark, "late_stream")
+    line_table(spark, ["7,C,100,1,x"], start_id=1, arrived_at=dt.datetime(2026, 11, 9)).write.parquet(source)
+    stream_ingest_transactions(line_stream(spark, source, TRANS_LINES_SCHEMA), root)
+    late = line_table(spark, ["8,D,5,1,z", "short"], start_id=2, arrived_at=dt.datetime(2026, 11, 5))
+    again = line_table(spark, ["7,C,100,1,x"], start_id=1, arrived_at=dt.datetime(2026, 11, 9))
+    late.unionByName(again).write.mode("append").parquet(source)
+    log = stream_ingest_transactions(line_stream(spark, source, TRANS_LINES_SCHEMA), root)
+    assert sorted(r.line_id for r in I.loaded_transactions(log).collect()) == [1, 2]
+    assert [r.line for r in I.quarantined(log).collect()] == ["short"]
