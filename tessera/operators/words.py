@@ -9,10 +9,10 @@ the few dominant function words never pile up in one task.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -23,6 +23,7 @@ from tessera.functions.text import space_tokens
 WHITE_SPACE_RUN = r"[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 # Leading or trailing characters of general category P (punctuation).
 EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+\z"
+MERGE_GROUPS = 200  # of sketches
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -156,57 +157,27 @@ def normalized_word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     return word_counts(words)
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of the ``word`` column.
-
-    Keeps at most ``capacity`` counters; each count is under the truth by
-    at most (partition tokens) / (capacity + 1).  Also emits the partition's
-    token total under the null word.
-    """
-
-    def summarize(batches):
-        state = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = pdf["word"].value_counts()
-            state = state.add(counts, fill_value=0).astype("int64")
-            if len(state) > capacity:
-                cut = state.nlargest(capacity + 1).iloc[-1]
-                state = state - cut
-                state = state[state > 0]
-        out = pd.DataFrame({"word": state.index.astype(object), "count": state.values.astype("int64")})
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "count": [total]})], ignore_index=True
-        )
-
-    return summarize
-
-
 def heavy_words(tokens: DataFrame, share: float = 0.001, capacity: int = 20_000) -> DataFrame:
     """Words making up at least ``share`` of all tokens, in bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters;
-    the summaries are merged by summing and cutting back to ``capacity``
-    (the (capacity+1)-th largest sum is subtracted), which keeps every
-    estimate within N / (capacity + 1) below the truth.  Words whose
-    estimate reaches ``share * N`` less that bound are reported, so none
-    with the share is missed.  Columns: ``word, est_count``.
+    Spark's frequent-items sketch never estimates below the truth, and at most
+    (tokens) / ``capacity`` above it, so no word with the share is missed.
+    Sketches are merged within ``MERGE_GROUPS`` groups of input partitions
+    first, so that the last task merges a fixed number of them.  Columns:
+    ``word, est_count``.
     """
-    summaries = tokens.select("word").mapInPandas(_misra_gries(capacity), "word string, count long")
-    merged = (
-        summaries.groupBy("word").agg(F.sum("count").alias("count")).persist(StorageLevel.MEMORY_AND_DISK)
+    tracked = 4 * capacity  # the sketch's error is at most 3.5 tokens in ``tracked``
+    # Fewer words than this can reach the share, their excess included.
+    reported = math.ceil(2 / share)
+    summaries = (
+        tokens.select("word", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part"))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("word").alias("n"))
     )
-    # Two scalars reach the driver: the token total and the merge cut.
-    n_tokens = merged.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-    words = merged.where(F.col("word").isNotNull())
-    top = words.orderBy(F.desc("count")).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("low")
-    ).first()
-    cut = top["low"] if top["n"] > capacity else 0
-    slack = 1.0 / (capacity + 1)
+    merged = summaries.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n"))
     return (
-        words.withColumn("est_count", (F.col("count") - F.lit(cut)).cast("long"))
-        .where(F.col("est_count") >= F.lit((share - slack) * n_tokens))
-        .select("word", "est_count")
+        merged.where("n > 0")
+        .select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {reported}))"))
+        .where(F.col("count") >= share * F.col("n"))
+        .select(F.col("item").alias("word"), F.col("count").alias("est_count"))
     )

@@ -182,7 +182,7 @@ def run_density_report(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.col("reason")).alias("invalid_lines"),
     )
-    points = classified.where(F.col("reason").isNull()).select("line_id", "x", "y")
+    points = classified.where(F.col("reason").isNull()).select("x", "y")
     counts = G.cell_counts(G.assign_cells(points, grid), grid)
     scores = G.relative_density(
         G.neighborhood_totals(counts, grid), grid, float32=as_written

@@ -152,7 +152,7 @@ def run_transaction_report(
     spark = lines.sparkSession
     _check_out(spark, out)
     obs = Observation("trans_lines")
-    classified = landing.classify_transaction_lines(landing.distinct_lines(lines)).observe(
+    classified = landing.classify_transaction_lines(landing.distinct_lines(landing.identified_lines(lines))).observe(
         obs,
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("n_fields") < 5).alias("rejected_lines"),
@@ -213,7 +213,7 @@ def run_transaction_report_as_written(lines: DataFrame, out: str | None = None)
     """
     spark = lines.sparkSession
     _check_out(spark, out)
-    raw = landing.raw_transaction_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = landing.raw_transaction_fields(landing.identified_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = stats_as_written(raw)
     customers = T.high_value_customers(
         raw.select("cust_id", F.col("total_value").alias("total")), None, None

@@ -89,6 +89,11 @@ def point_quarantine(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     )
 
 
+def identified_lines(lines: DataFrame) -> DataFrame:
+    """Lines with a ``line_id``.  Those read from text files have none: file and number are their id."""
+    return lines if "line_id" in lines.columns else lines.withColumn("line_id", F.struct("file", "line_no"))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``; rows sharing an id are capture copies, equal in every column."""
     return lines.distinct()

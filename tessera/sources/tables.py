@@ -45,6 +45,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path on its file system, without scheme, host or escapes."""
+    p, fs = _fs(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     p, fs = _fs(spark, path)

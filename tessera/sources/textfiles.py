@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import plain_path
+
+
 def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """One row per line of every text file under ``path``: ``file, line_no, line``.
 
@@ -21,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     final line break adds no empty line.  ``file`` is the path relative to
     ``relative_to`` (default ``path``).
     """
-    base = (relative_to or path).rstrip("/")
+    base = plain_path(spark, relative_to or path)
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -45,9 +48,10 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
         "first_row",
         F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)).alias("lines_before"),
     )
-    rel = F.regexp_replace(
-        F.col("file_path"), r"^(file:)?(//)?" + _regex_escape(_strip_scheme(base)) + "/", ""
-    )
+    # File paths come as escaped URIs, in which a '+' stands for itself.
+    location = F.regexp_replace("file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    full = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
+    rel = F.when(full.startswith(base + "/"), F.substr(full, F.lit(len(base) + 2))).otherwise(full)
     return (
         raw.join(offsets, ["file_path", "block_start"])
         .select(
@@ -56,14 +60,3 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
             "line",
         )
     )
-
-
-def _strip_scheme(p: str) -> str:
-    return p[len("file:"):] if p.startswith("file:") else p
-
-
-def _regex_escape(s: str) -> str:
-    out = []
-    for ch in s:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
-    return "".join(out)
