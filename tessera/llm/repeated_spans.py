@@ -115,7 +115,12 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
         "sentence-runs",
     )
     place = F.struct("doc", "text_key", "start")
-    first = spans.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    # Written first, so that Spark knows its size: it is broadcast if small, and the task of a
+    # run with very many places is split otherwise, which an aggregation in the same stage prevents.
+    first = materialize(
+        spans.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"),
+        "repeated-runs",
+    )
     repeats = spans.join(first, "run").filter(place != F.col("first"))
     # Runs overlap, so a document's spans are at most its sentences.
     by_document = repeats.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
