@@ -1,17 +1,22 @@
-"""Removing sentences that repeat text seen earlier in the corpus.
-
-Every run of several consecutive sentences is hashed.  Of all places where a run
-occurs, the first (lowest doc_id, then position) keeps it; at every other place
-its sentences are removed.  Runs slide by one sentence, so a repeated passage
-of any length is covered by the runs inside it, wherever it starts.
-
-A run starts at each sentence and takes at least ``RUN_SENTENCES`` sentences and
-``RUN_WORDS`` words, so that short phrases which recur by chance do not count.
+"""Removing passages that repeat text seen earlier in the corpus.
+
+Runs of consecutive words are hashed.  Of all places where a run occurs, the
+first (lowest doc_id, then position) keeps it; at every other place its words
+are removed.  Runs overlap, so a long passage is covered by the runs inside it.
+
+There are two kinds of runs.  One starts at each sentence and takes at least
+``RUN_SENTENCES`` sentences and ``RUN_WORDS`` words, so that short phrases which
+recur by chance do not count.  The other finds passages whatever their sentences
+are: it starts at words chosen by their hash, at least one in ``WINDOW`` words,
+and is so long that each passage of ``PASSAGE_WORDS`` words holds a whole run,
+wherever the passage starts.  Where a passage begins or ends within a sentence,
+fewer than ``WINDOW`` words stay at that end.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +30,12 @@ from tessera.llm.words import powers, mix, word_hashes
 
 RUN_SENTENCES = 3
 RUN_WORDS = 16
+PASSAGE_WORDS = 51
+WINDOW = 17
 #: A sentence ends after its closing marks and white space, or with its line.
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？]+[\"'”’)\]]*(?:\s+|$)|[.!?。！？]+|\n\s*|$)")
+WORD = re.compile(r"[^ \t-\r]+")
+_LOW = np.uint64((1 << 32) - 1)
 
 
 def sentences(text: str) -> list[str]:
@@ -34,26 +43,36 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def sentence_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and end of each run of sentences in a text."""
+def text_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end of each run in a text of the sentences ``parts``."""
     hashes = word_hashes(parts)
-    words = np.array([len(h) for h in hashes])
-    real = np.flatnonzero(words)  # blank lines are no sentences
-    if len(real) < RUN_SENTENCES:
-        return np.empty(0, np.int64), real[:0], real[:0]
-    flat = np.concatenate(hashes)
-    total = np.concatenate(([0], np.cumsum(words[real])))
+    flat = np.concatenate([*hashes, np.empty(0, np.uint64)])
+    words = np.array([len(h) for h in hashes if len(h)], dtype=np.int64)  # blank lines are no sentences
+    total = np.concatenate(([0], np.cumsum(words)))
+    first = np.arange(len(words))
+    last = np.maximum(first + RUN_SENTENCES, np.searchsorted(total, total[:-1] + RUN_WORDS))
+    fits = last <= len(words)
+    chosen = _chosen_words(flat)
+    chosen = chosen[chosen + PASSAGE_WORDS - WINDOW + 1 <= len(flat)]
+    start = np.concatenate((total[first[fits]], chosen))
+    end = np.concatenate((total[last[fits]], chosen + PASSAGE_WORDS - WINDOW + 1))
     # Prefix sums of place-weighted hashes give the hash of any run by one subtraction.
     power = powers(len(flat) + 1)
     prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * power[:-1])))
-    start = np.arange(len(real))
-    end = np.maximum(start + RUN_SENTENCES, np.searchsorted(total, total[:-1] + RUN_WORDS))
-    fits = end <= len(real)
-    start, end = start[fits], end[fits]
-    a, b = total[start], total[end]
     # Shift each run to a common place: weights up to the text's last word.
-    run = (prefix[b] - prefix[a]) * _inverse_powers(len(flat) + 1)[a]
-    return mix(run + (b - a).astype(np.uint64)).view(np.int64), real[start], real[end - 1] + 1
+    run = (prefix[end] - prefix[start]) * _inverse_powers(len(flat) + 1)[start]
+    return mix(run + (end - start).astype(np.uint64)).view(np.int64), start, end
+
+
+def _chosen_words(words: np.ndarray) -> np.ndarray:
+    """Places of the words with the least hash among any ``WINDOW`` consecutive ones."""
+    least = (words & ~_LOW) | np.arange(len(words), dtype=np.uint64)
+    size = 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    return np.unique(least & _LOW).astype(np.int64)
 
 
 def _inverse_powers(n: int) -> np.ndarray:
@@ -65,7 +84,7 @@ def _inverse_powers(n: int) -> np.ndarray:
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["run", "doc", "text_key", "start", "end"]
     for batch in batches:
-        found = [sentence_runs(sentences(text or "")) for text in batch["text"].to_pylist()]
+        found = [text_runs(sentences(text or "")) for text in batch["text"].to_pylist()]
         if not found:
             continue
         each = np.array([len(run) for run, _, _ in found])
@@ -77,24 +96,33 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(text: str | None, spans: list[dict[str, int]] | None) -> tuple[str | None, int, int]:
-    """The text without the spans; sentences before and removed."""
+    """The text without the spans of words; sentences before, and those removed or shortened."""
     if not text:
         return text, 0, 0
     parts = sentences(text)
-    gone = np.zeros(len(parts) + 1, dtype=np.int64)
-    for span in spans or ():
-        gone[span["start"]] += 1
-        gone[span["end"]] -= 1
-    removed = np.cumsum(gone)[:-1] > 0
-    if not removed.any():
+    if not spans:
         return text, len(parts), 0
-    return "".join(p for p, r in zip(parts, removed, strict=True) if not r), len(parts), int(removed.sum())
+    # A word goes with the white space after it, and a sentence's first word with that before it.
+    begin, end, bounds = [], [], [0]
+    for part in parts:
+        inner = [bounds[-1] + word.start() for word in WORD.finditer(part)][1:]
+        bounds.append(bounds[-1] + len(part))
+        if WORD.search(part):
+            begin += [bounds[-2], *inner]
+            end += [*inner, bounds[-1]]
+    kept, at, removed = [], 0, np.zeros(len(parts), dtype=bool)
+    for a, b in sorted((begin[span["start"]], end[span["end"] - 1]) for span in spans):
+        kept.append(text[at:a])
+        at = max(at, b)
+        removed[bisect_right(bounds, a) - 1 : bisect_left(bounds, b)] = True
+    return "".join([*kept, text[at:]]), len(parts), int(removed.sum())
 
 
 def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``.
 
-    Adds ``n_sentences`` and ``n_removed``; all other columns and rows stay, and
+    Adds ``n_sentences`` and ``n_removed``, the number of sentences that went or
+    lost words; all other columns and rows stay, and
     texts without repeats are unchanged.  A text may become empty.  Null and
     empty texts stay as they are.  Rows with equal doc_id and text are one
     document and get the same result; a null doc_id comes before all others.
@@ -112,7 +140,7 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
         keyed.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
             _spans, "run long, doc long, text_key long, start int, end int"
         ),
-        "sentence-runs",
+        "text-runs",
     )
     place = F.struct("doc", "text_key", "start")
     # Written first, so that Spark knows its size: it is broadcast if small, and the task of a
@@ -121,8 +149,11 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
         spans.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"),
         "repeated-runs",
     )
-    repeats = spans.join(first, "run").filter(place != F.col("first"))
-    # Runs overlap, so a document's spans are at most its sentences.
+    # A run may overlap its own first place, as in a row of equal words, which keeps all its words.
+    same_text = (F.col("doc") == F.col("first.doc")) & (F.col("text_key") == F.col("first.text_key"))
+    kept_until = F.when(same_text, F.col("first.start") + F.col("end") - F.col("start"))
+    repeats = spans.join(first, "run").withColumn("start", F.greatest("start", kept_until)).filter("start < end")
+    # Each word starts at most two runs, so a document's spans grow with its own length only.
     by_document = repeats.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans")
     )
