@@ -47,13 +47,19 @@ def communication_matrix(block_rows: list[int], n_shards: int, seed: int) -> np.
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """One draw; numpy's own sampler is limited to 10**9, so larger counts use its exact-moment normal limit."""
-    if good + bad < 10**9:
-        return int(draw.hypergeometric(good, bad, sample))
+    """One draw; numpy's own sampler is limited to 10**9, so larger counts are drawn from their list of chances."""
     total = good + bad
-    mean = sample * good / total
-    deviation = (mean * (bad / total) * ((total - sample) / (total - 1))) ** 0.5
-    return int(min(max(round(draw.normal(mean, deviation)), sample - bad, 0), good, sample))
+    if total < 10**9:
+        return int(draw.hypergeometric(good, bad, sample))
+    mode = (good + 1) * (sample + 1) // (total + 2)
+    # What lies further out has less than a double's precision of the chance.
+    reach = 60 + int(12 * (sample * (good / total) * (bad / total) * ((total - sample) / (total - 1))) ** 0.5)
+    low, high = max(mode - reach, sample - bad, 0), min(mode + reach, good, sample)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((sample - k) / (bad - sample + k + 1))
+    chance = np.concatenate(([0.0], np.cumsum(steps)))
+    up_to = np.cumsum(np.exp(chance - chance.max()))
+    return low + int(np.searchsorted(up_to, draw.random() * up_to[-1], side="right"))
 
 
 ROWS_PER_RANGE = 100_000
