@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     language_model,
+    license_scan,
     mixing,
     near_dedup,
     packing,
@@ -105,3 +106,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; one in ten is held out from learning."""
     return language_model.score_texts(table(spark, folder, "documents"), crc32_fold("doc_id", 10) == 0)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15  # odd, so that its powers never vanish
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+# The bytes between words that are made of letters and digits alone; all beyond ASCII belongs to words.
+LETTERS_AND_DIGITS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,15 +31,27 @@ def powers(n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with at most ``size`` bytes of text, or one row with more."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            end = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right"))
+            end = max(end, start + 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def word_hashes(texts: list[str | None], separators: np.ndarray = _SPACE) -> list[np.ndarray]:
     """One array of word hashes per text.
 
-    Words stand between ASCII white space; A-Z are lower-cased.  A null or
-    blank text has no words.
+    Words stand between ``separators`` (whether each byte is one), ASCII white
+    space unless given; A-Z are lower-cased.  A null or blank text has no words.
     """
     data = [(text or "").encode("utf-8", "surrogatepass").lower() for text in texts]
     joined = np.frombuffer(b" " + b" ".join(data) + b" ", dtype=np.uint8)
-    space = _SPACE[joined]
+    space = separators[joined]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
