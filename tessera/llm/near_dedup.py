@@ -1,14 +1,16 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
-A document is its sequence of runs of five words, each labelled with its
-occurrence number so that repeats count.  A sketch is the few runs with the
+To find candidates, a document is its sequence of runs of five words, each labelled
+with its occurrence number so that repeats count.  A sketch is the few runs with the
 smallest hashes under one random order, kept in the order of the text: two
 documents share it only if they share these runs and have them in the same
 order, which follows the edit similarity where plain MinHash sees only sets.
 Documents that share one of several sketches are candidates.
 
-A candidate pair is verified by aligning its runs: those in common, in order
-and within the band that the threshold leaves room for, over all runs of either.
+A candidate pair is verified by aligning its words.  Shared runs, in order and within
+the band that the threshold leaves room for, anchor the alignment, and the words
+between them are aligned exactly.  A changed word thus costs one word, not the
+five runs that it breaks.
 
 Large groups of near copies never become all their pairs.  First each document is
 aligned only with the first document of each of its sketches.  That joins
@@ -30,22 +32,22 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.groups import block_pairs, sorted_groups
 from tessera.llm.storage import materialize
-from tessera.llm.words import label_repeats, mix, run_hashes, word_hashes
+from tessera.llm.words import label_repeats, mix, run_hashes, text_slices, word_hashes
 
 RUN_WORDS = 5
-SKETCHES = 8  # a pair at similarity 0.8 shares none of them with probability 0.0003
+SKETCHES = 16  # two texts that differ in one word of 20 share none of them with probability 0.0003, and in one of 10 with 0.04
 SKETCH_RUNS = 2
 BLOCK_ROWS = 500
-TEXTS_AT_ONCE = 256
-_LAST = np.uint64((1 << 64) - 1)
-_ORDERS = mix(np.arange(1, 2 * 64 + 1, dtype=np.uint64)).reshape(-1, 2) | np.uint64(1)
+_LAST = np.uint32((1 << 32) - 1)
+_ORDERS = (mix(np.arange(1, 2 * 64 + 1, dtype=np.uint64)).reshape(-1, 2) | np.uint64(1)).astype(np.uint32)
 
 
 def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, size: int = SKETCH_RUNS) -> np.ndarray:
     """The ``size`` smallest runs under each random order, hashed in text order."""
     keys = np.empty((sketches, size + 1), dtype=np.uint64)
+    short = (runs >> np.uint64(32)).astype(np.uint32)  # runs are well mixed, and half the width is ordered faster
     for i, (change, factor) in enumerate(_ORDERS[:sketches]):
-        order = (runs ^ change) * factor  # runs are well mixed already
+        order = (short ^ change) * factor
         least = []
         for _ in range(min(size, len(order))):
             least.append(int(order.argmin()))
@@ -55,52 +57,92 @@ def order_sketches(runs: np.ndarray, sketches: int = SKETCHES, size: int = SKETC
     return np.array([run_hashes(key, size + 1)[0] for key in keys])
 
 
+def common_words(a: list[int], b: list[int]) -> int:
+    """The length of the longest common subsequence, a whole row of the table at a time in the bits of one number."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every = free = (1 << len(a)) - 1  # the zeros of ``free`` are words of ``a`` that end a longer alignment
+    for word in b:
+        if found := free & places.get(word, 0):
+            free = (free + found | free - found) & every
+    return len(a) - free.bit_count()
+
+
+def _longest_increasing(places: np.ndarray) -> np.ndarray:
+    """Where the members of a longest increasing subsequence are, by patience sorting."""
+    if (places[1:] > places[:-1]).all():
+        return np.arange(len(places))
+    tails: list[int] = []
+    last: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        at = bisect_left(tails, place)
+        before[i] = last[at - 1] if at else -1
+        tails[at : at + 1] = [place]
+        last[at : at + 1] = [i]
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Runs that ``a`` and ``b`` share in the same order, over all runs of either.
+    """Words that ``a`` and ``b`` share in the same order, over the words of the longer one.
 
-    Only alignments that can reach ``least`` are looked at: the others leave
-    the band of offsets, and 0.0 may be returned for them.
+    0.0 may be returned for any similarity under ``least``.
     """
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
-        return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    needed = least * (len(a) + len(b)) / (1 + least)
-    if len(at_a) < needed - 1e-9:
+    longer = max(len(a), len(b))
+    needed = least * longer - 1e-9
+    if min(len(a), len(b)) < needed:
         return 0.0
-    near = np.abs(at_a - at_b) <= max(len(a), len(b)) - needed + 1e-9
+    if not longer:
+        return 1.0
+    _, at_a, at_b = np.intersect1d(_runs(a), _runs(b), assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= longer - needed
     in_a = np.argsort(at_a[near])
-    places = at_b[near][in_a]
-    if len(places) and (places[1:] < places[:-1]).any():
-        tails: list[int] = []  # longest increasing run of places, by patience sorting
-        for place in places.tolist():
-            at = bisect_left(tails, place)
-            tails[at : at + 1] = [place]
-        common = len(tails)
-    else:
-        common = len(places)
-    return common / max(len(a) + len(b) - common, 1)
+    at_a, at_b = at_a[near][in_a], at_b[near][in_a]
+    if len(at_a):
+        chain = _longest_increasing(at_b)
+        at_a, at_b = at_a[chain], at_b[chain]
+    # Runs that follow each other in both texts make one stretch of equal words.
+    new = np.flatnonzero((np.diff(at_a, prepend=-2) != 1) | (np.diff(at_b, prepend=-2) != 1))
+    length = np.diff(np.append(new, len(at_a))) + min(RUN_WORDS, len(a), len(b)) - 1
+    common = i = j = 0
+    stretches = zip(at_a[new].tolist(), at_b[new].tolist(), length.tolist(), strict=True)
+    for start_a, start_b, size in [*stretches, (len(a), len(b), 0)]:
+        overlap = max(i - start_a, j - start_b, 0)
+        if overlap >= size > 0:
+            continue
+        start_a, start_b = start_a + overlap, start_b + overlap
+        if common + min(len(a) - i, len(b) - j) < needed:
+            return 0.0
+        if start_a > i and start_b > j:
+            common += common_words(a[i:start_a].tolist(), b[j:start_b].tolist())
+        common += size - overlap
+        i, j = start_a + size - overlap, start_b + size - overlap
+    return common / longer
+
+
+def _runs(words: np.ndarray) -> np.ndarray:
+    return label_repeats(run_hashes(words.astype(np.uint64), RUN_WORDS))
 
 
-def _runs(words: bytes) -> np.ndarray:
-    return label_repeats(run_hashes(np.frombuffer(words, dtype=np.uint32).astype(np.uint64), RUN_WORDS))
+def _words(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, dtype=np.uint32)
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-            batch = whole.slice(start, TEXTS_AT_ONCE)
-            runs = [label_repeats(run_hashes(w, RUN_WORDS)) for w in word_hashes(batch["text"].to_pylist())]
-            keys = np.concatenate([order_sketches(r) for r in runs]).view(np.int64)
-            node = np.repeat(batch["node"].to_numpy(), SKETCHES)
-            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys)], ["node", "key"])
+    for batch in text_slices(batches, "text"):
+        keys = np.concatenate([order_sketches(_runs(w)) for w in word_hashes(batch["text"].to_pylist())]).view(np.int64)
+        node = np.repeat(batch["node"].to_numpy(), SKETCHES)
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(keys)], ["node", "key"])
 
 
 def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-            batch = whole.slice(start, TEXTS_AT_ONCE)
-            words = [w.astype(np.uint32).tobytes() for w in word_hashes(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(words, pa.binary())], ["node", "words"])
+    for batch in text_slices(batches, "text"):
+        words = [w.astype(np.uint32).tobytes() for w in word_hashes(batch["text"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(words, pa.binary())], ["node", "words"])
 
 
 def text_links(texts: DataFrame, similarity: float) -> DataFrame:
@@ -119,7 +161,7 @@ def text_links(texts: DataFrame, similarity: float) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch["words_a"], batch["words_b"], strict=True)
-            linked = [aligned_similarity(_runs(a.as_py()), _runs(b.as_py()), similarity) >= similarity for a, b in pairs]
+            linked = [aligned_similarity(_words(a.as_py()), _words(b.as_py()), similarity) >= similarity for a, b in pairs]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     pairs = shared.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
@@ -151,7 +193,7 @@ def _compare(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
     """Links that join components of two blocks of one sketch; pairs that meet under an earlier sketch are left to it."""
     side, node = group["_side"].to_pylist(), group["node"].to_pylist()
     keys, here = [set(k) for k in group["keys"].to_pylist()], group["key"][0].as_py()
-    runs = [_runs(w) for w in group["words"].to_pylist()]
+    words = [_words(w) for w in group["words"].to_pylist()]
     root = {c: c for c in group["component"].to_pylist()}
     component = group["component"].to_pylist()
 
@@ -160,31 +202,32 @@ def _compare(group: pa.Table, similarity: float) -> list[tuple[int, int]]:
             root[c] = c = root[root[c]]
         return c
 
-    # No alignment shares more runs than the two texts have in common.
-    size = np.array([len(r) for r in runs])
-    enough = _in_common(runs) * (1 + similarity) >= similarity * (size[:, None] + size) - 1e-6
+    # No alignment shares more words than the two texts have in common.
+    size = np.array([len(w) for w in words])
+    common = _in_common([label_repeats(w.astype(np.uint64)) for w in words])
+    enough = common >= similarity * np.maximum(size[:, None], size) - 1e-6
     links = []
     for i, j in zip(*map(np.ndarray.tolist, np.nonzero(np.triu(enough, 1))), strict=True):
         if side[i] == side[j] != 2 or top(component[i]) == top(component[j]) or min(keys[i] & keys[j]) != here:
             continue
-        if aligned_similarity(runs[i], runs[j], similarity) >= similarity:
+        if aligned_similarity(words[i], words[j], similarity) >= similarity:
             links.append((node[i], node[j]))
             root[top(component[i])] = top(component[j])
     return links
 
 
-def _in_common(runs: list[np.ndarray]) -> np.ndarray:
-    """How many runs each two texts have in common."""
-    text = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    _, column, number = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+def _in_common(words: list[np.ndarray]) -> np.ndarray:
+    """How many labelled words each two texts have in common."""
+    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    _, column, number = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
     shared = number[column] > 1
     _, column = np.unique(column[shared], return_inverse=True)
     order = np.argsort(column, kind="stable")
     text, column = text[shared][order], column[order]
-    common = np.zeros((len(runs), len(runs)), dtype=np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):  # so many runs at a time
+    common = np.zeros((len(words), len(words)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):  # so many words at a time
         a, b = np.searchsorted(column, (start, start + 4096))
-        has = np.zeros((len(runs), 4096), dtype=np.float32)
+        has = np.zeros((len(words), 4096), dtype=np.float32)
         has[text[a:b], column[a:b] - start] = 1
         common += has @ has.T
     return common
@@ -194,10 +237,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     """``doc_id, text_id, class_id, kept`` for every row of ``docs``.
 
     Documents whose texts are equal, or joined by pairs of at least
-    ``similarity``, share ``class_id``: the smallest doc_id among them.
+    ``similarity`` (words in common and in order, over those of the longer text), share
+    ``class_id``: the smallest doc_id among them.
     ``kept`` marks one row of each class.  A null text counts as empty, and
     empty texts are copies of each other.  Texts of fewer than five words are
-    compared as one run.  A class whose doc_ids are all null has a null
+    only joined if all their words are equal.  A class whose doc_ids are all null has a null
     class_id.  ``text_id`` is a hash of the text.
     """
     low = F.lit(-(1 << 63))  # stands for a null doc_id
