@@ -1,16 +1,15 @@
 """Removing passages that repeat text seen earlier in the corpus.
 
-Runs of consecutive words are hashed.  Of all places where a run occurs, the
-first (lowest doc_id, then position) keeps it; at every other place its words
-are removed.  Runs overlap, so a long passage is covered by the runs inside it.
-
-There are two kinds of runs.  One starts at each sentence and takes at least
-``RUN_SENTENCES`` sentences and ``RUN_WORDS`` words, so that short phrases which
-recur by chance do not count.  The other finds passages whatever their sentences
-are: it starts at words chosen by their hash, at least one in ``WINDOW`` words,
-and is so long that each passage of ``PASSAGE_WORDS`` words holds a whole run,
-wherever the passage starts.  Where a passage begins or ends within a sentence,
-fewer than ``WINDOW`` words stay at that end.
+Texts are cut into sentences, and sentences of ``UNIT_WORDS`` words or more into shorter
+units, at words chosen by their hash, so that the same words are cut alike wherever
+they stand.  From every unit on, a run of consecutive units with at least
+``RUN_WORDS`` words is hashed.  Of all places where a run occurs, the first (lowest
+doc_id, then position) keeps it; at every other place its units are removed.
+
+Runs overlap, so a long passage is covered by the runs inside it.  They are so short
+that every passage of ``PASSAGE_WORDS`` words holds a whole one, whatever its sentences
+are and wherever it starts, and so long that phrases which recur by chance do not count.
+At an end of a passage, fewer than ``UNIT_WORDS`` words may stay.
 """
 
 from __future__ import annotations
@@ -26,15 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tessera.llm.storage import materialize
-from tessera.llm.words import powers, mix, word_hashes
+from tessera.llm.words import mix, powers, text_slices, word_hashes
 
-RUN_SENTENCES = 3
-RUN_WORDS = 16
 PASSAGE_WORDS = 51
-WINDOW = 17
+UNIT_WORDS = 8
+RUN_WORDS = PASSAGE_WORDS - 3 * (UNIT_WORDS - 1)  # up to a unit is lost at each end of a passage, and one at the run's end
 #: A sentence ends after its closing marks and white space, or with its line.
 SENTENCE = re.compile(r"[^.!?。！？\n]*(?:[.!?。！？]+[\"'”’)\]]*(?:\s+|$)|[.!?。！？]+|\n\s*|$)")
 WORD = re.compile(r"[^ \t-\r]+")
+ADDED = ("n_sentences", "n_removed")
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -47,15 +46,16 @@ def text_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and end of each run in a text of the sentences ``parts``."""
     hashes = word_hashes(parts)
     flat = np.concatenate([*hashes, np.empty(0, np.uint64)])
-    words = np.array([len(h) for h in hashes if len(h)], dtype=np.int64)  # blank lines are no sentences
-    total = np.concatenate(([0], np.cumsum(words)))
-    first = np.arange(len(words))
-    last = np.maximum(first + RUN_SENTENCES, np.searchsorted(total, total[:-1] + RUN_WORDS))
-    fits = last <= len(words)
-    chosen = _chosen_words(flat)
-    chosen = chosen[chosen + PASSAGE_WORDS - WINDOW + 1 <= len(flat)]
-    start = np.concatenate((total[first[fits]], chosen))
-    end = np.concatenate((total[last[fits]], chosen + PASSAGE_WORDS - WINDOW + 1))
+    sentence_ends = np.cumsum([len(h) for h in hashes if len(h)], dtype=np.int64)  # blank lines are no sentences
+    start = unit_starts(flat, sentence_ends)
+    bounds = np.append(start, len(flat))
+    end = bounds[np.minimum(np.searchsorted(bounds, start + RUN_WORDS), len(start))]
+    # A sentence that ends within the next few words ends the run too, so that passages are found to their last sentence.
+    if len(sentence_ends):
+        whole = sentence_ends[np.minimum(np.searchsorted(sentence_ends, start + RUN_WORDS), len(sentence_ends) - 1)]
+        end = np.where(whole < start + RUN_WORDS + UNIT_WORDS, whole, end)
+    fits = end - start >= RUN_WORDS
+    start, end = start[fits], end[fits]
     # Prefix sums of place-weighted hashes give the hash of any run by one subtraction.
     power = powers(len(flat) + 1)
     prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(flat * power[:-1])))
@@ -64,15 +64,17 @@ def text_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(run + (end - start).astype(np.uint64)).view(np.int64), start, end
 
 
-def _chosen_words(words: np.ndarray) -> np.ndarray:
-    """Places of the words with the least hash among any ``WINDOW`` consecutive ones."""
+def unit_starts(words: np.ndarray, sentence_ends: np.ndarray) -> np.ndarray:
+    """Where units begin: at every sentence, and at the words with the least hash among ``UNIT_WORDS`` of one sentence."""
     least = (words & ~_LOW) | np.arange(len(words), dtype=np.uint64)
     size = 1
-    while size < WINDOW:
-        step = min(size, WINDOW - size)
-        least = np.minimum(least[:-step], least[step:])
-        size += step
-    return np.unique(least & _LOW).astype(np.int64)
+    while size < UNIT_WORDS:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    first = np.arange(len(least))
+    within = np.searchsorted(sentence_ends, first, "right") == np.searchsorted(sentence_ends, first + UNIT_WORDS - 1, "right")
+    starts = np.concatenate(([0], sentence_ends[:-1])) if len(sentence_ends) else sentence_ends
+    return np.union1d(starts, (least[within] & _LOW).astype(np.int64))
 
 
 def _inverse_powers(n: int) -> np.ndarray:
@@ -83,7 +85,7 @@ def _inverse_powers(n: int) -> np.ndarray:
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["run", "doc", "text_key", "start", "end"]
-    for batch in batches:
+    for batch in text_slices(batches, "text"):
         found = [text_runs(sentences(text or "")) for text in batch["text"].to_pylist()]
         if not found:
             continue
@@ -122,19 +124,17 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``.
 
     Adds ``n_sentences`` and ``n_removed``, the number of sentences that went or
-    lost words; all other columns and rows stay, and
+    lost words, in place of columns with these names; all other columns and rows stay, and
     texts without repeats are unchanged.  A text may become empty.  Null and
     empty texts stay as they are.  Rows with equal doc_id and text are one
     document and get the same result; a null doc_id comes before all others.
     """
-    inner = {"_doc", "_text_key", "_spans", "_result"}
-    if clash := {*inner, "n_sentences", "n_removed"} & set(docs.columns):
-        raise ValueError(f"columns {sorted(clash)} are made by the removal")
-    keyed = docs.withColumns(
-        {
-            "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))),
-            "_text_key": F.xxhash64(F.coalesce("text", F.lit(""))),
-        }
+    others = [c for c in docs.columns if c not in ("text", *ADDED)]
+    keyed = docs.select(
+        F.struct(*others).alias("_others"),  # whatever they are called
+        "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_doc"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_key"),
     )
     spans = materialize(
         keyed.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
@@ -153,25 +153,24 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     same_text = (F.col("doc") == F.col("first.doc")) & (F.col("text_key") == F.col("first.text_key"))
     kept_until = F.when(same_text, F.col("first.start") + F.col("end") - F.col("start"))
     repeats = spans.join(first, "run").withColumn("start", F.greatest("start", kept_until)).filter("start < end")
-    # Each word starts at most two runs, so a document's spans grow with its own length only.
+    # Each word starts one run at most, so a document's spans grow with its own length only.
     by_document = repeats.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans")
     )
 
-    columns = docs.columns
-
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             results = [
                 _without(text.as_py(), spans.as_py()) for text, spans in zip(batch["text"], batch["_spans"], strict=True)
             ]
-            texts, n, removed = zip(*results, strict=True) if results else ((), (), ())
-            kept = [pa.array(texts, batch["text"].type) if c == "text" else batch[c] for c in columns]
+            texts, n, removed = zip(*results, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(n, pa.int32()), pa.array(removed, pa.int32())], [*columns, "n_sentences", "n_removed"]
+                [batch["_others"], pa.array(texts, batch["text"].type), pa.array(n, pa.int32()), pa.array(removed, pa.int32())],
+                ["_others", "text", *ADDED],
             )
 
-    joined = keyed.join(by_document, ["_doc", "_text_key"], "left").select(*docs.columns, "_spans")
-    added = [StructField("n_sentences", IntegerType()), StructField("n_removed", IntegerType())]
-    schema = StructType([*docs.schema.fields, *added])
-    return joined.mapInArrow(cleaned, schema)
+    joined = keyed.join(by_document, ["_doc", "_text_key"], "left").select("_others", "text", "_spans")
+    added = [StructField(name, IntegerType()) for name in ADDED]
+    result = joined.mapInArrow(cleaned, StructType([*joined.schema.fields[:2], *added]))
+    kept = [F.col("text") if c == "text" else F.col("_others")[c].alias(c) for c in docs.columns if c not in ADDED]
+    return result.select(*kept, *ADDED)
