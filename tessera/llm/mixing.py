@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.ranks import add_rank
+from tessera.llm.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,6 +65,9 @@ SPREAD = 256  # hash ranges per size class, ranked apart
 OFFSETS = 16  # random offsets tried per source
 
 
+MOST_BROADCAST = 100_000  # sources; beyond, they are joined by shuffles
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = (3, 1, 2),
@@ -71,7 +75,7 @@ def mix_sources(
     most: float = 2.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``size, source_size, target, copies`` to every document.
+    """Add ``size, source_size, target, copies`` to every document, in place of columns with these names.
 
     ``copies`` says how often the mix takes the document; 0 leaves it out.
     It depends only on the table's rows and ``seed``, not on partitions, so
@@ -79,24 +83,38 @@ def mix_sources(
     Repeated rows are drawn separately.  A source without words, whose target
     is 0, is taken 0 times.
     """
-    inner = ("_source", "_tie", "_class", "_part", "_place", "_rate", "_offset")
-    if clash := {*inner, "size", "source_size", "target", "copies"} & set(docs.columns):
-        raise ValueError(f"columns {sorted(clash)} are made by the mix")
-    sized = docs.withColumns(
-        {
-            "size": word_count(),
-            "_source": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),  # never null, for joins
-            "_tie": F.xxhash64("doc_id", "text", F.lit(seed)),
-        }
+    added = ["size", "source_size", "target", "copies"]
+    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in added]
+    return _drawn(docs, weights, share, most, seed).select(*kept, *added)
+
+
+def mixed_rows(docs: DataFrame, **options) -> DataFrame:
+    """The documents that :func:`mix_sources` takes, as often as it does, all columns as they were."""
+    taken = _drawn(docs, **options).filter("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
+
+
+def _drawn(
+    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """Whole documents as ``_row``, next to what the mix adds."""
+    sized = docs.select(
+        F.struct("*").alias("_row"),  # whatever its columns are called
+        word_count().alias("size"),
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),  # never null, for joins
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("_tie"),
     ).withColumn(
         "_part", F.floor(F.log2(F.col("size") + 1) * SIZE_STEPS) * SPREAD + F.pmod("_tie", F.lit(SPREAD))
     )
-    totals = sized.groupBy("_source").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
+    totals = sized.groupBy("_source").agg(F.first("_row.source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumn(
         "_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     )
+    targets = materialize(targets.drop("source"), "source-targets")
+    # One row per source goes to all documents, so that no task gets a whole source.
+    spread = F.broadcast if targets.count() <= MOST_BROADCAST else lambda rows: rows
     # Equal ties are repeated rows, which are interchangeable.
-    placed = add_rank(sized, ["_source"], "_part", ["size", "_tie"], "_place").join(targets.drop("source"), "_source")
+    placed = add_rank(sized, ["_source"], "_part", ["size", "_tie"], "_place").join(spread(targets), "_source")
     drawn = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     offsets = [drawn + i / OFFSETS for i in range(OFFSETS)]
     misses = placed.groupBy("_source").agg(
@@ -106,7 +124,7 @@ def mix_sources(
         F.array(*[F.struct(F.col(f"_{i}").alias("miss"), o.alias("offset")) for i, o in enumerate(offsets)])
     )["offset"]
     chosen = misses.select("_source", nearest.alias("_offset"))
-    return placed.join(chosen, "_source").withColumn("copies", _copies(F.col("_offset"))).drop(*inner)
+    return placed.join(spread(chosen), "_source").withColumn("copies", _copies(F.col("_offset")))
 
 
 def _copies(offset: Column) -> Column:

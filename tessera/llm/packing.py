@@ -17,7 +17,6 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.ranks import add_rank
-from tessera.llm.storage import materialize
+from tessera.llm.storage import held_model, materialize
+from tessera.llm.words import text_slices
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,11 +66,6 @@ class ByteLevelIds:
         return self._engine.encode_ordinary(text)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> ByteLevelIds:
-    return ByteLevelIds(tokenizer_file)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of each document's token ids and ``end_id``.
 
@@ -79,8 +74,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file)
-        for batch in batches:
+        encode = held_model(ByteLevelIds, tokenizer_file)
+        for batch in text_slices(batches, "text"):
             rows: list[tuple[int, int, int, int, int]] = []
             for row, text in enumerate(batch["text"]):
                 ids = np.array([*encode(text.as_py() or ""), end_id], dtype="<u4")

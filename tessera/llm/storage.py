@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from tessera.sources.tables import new_run_dir
@@ -22,3 +25,18 @@ def materialize(df: DataFrame, name: str, whole_files: bool = False) -> DataFram
     options = {"parquet.block.size": str(1 << 30)} if whole_files else {}
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_HELD: dict[str, Any] = {}
+
+
+def held_model(make: Callable, *args) -> Any:
+    """``make(*args)``, kept by this Python worker until it needs another model.
+
+    Workers serve one stage after another, so that every model kept for itself would
+    stay in memory for good.
+    """
+    if _HELD.get("made_from") != (make, args):
+        _HELD.clear()
+        _HELD.update(model=make(*args), made_from=(make, args))
+    return _HELD["model"]

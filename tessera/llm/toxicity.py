@@ -17,18 +17,17 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import materialize
+from tessera.llm.storage import held_model, materialize
 
 #: Insults that count even where no label shows them.
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "dumb", "loser", "scum", "worthless", "pathetic", "disgusting", "retard", "bastard")
@@ -76,9 +75,15 @@ class ToxicityModel:
     curve: tuple[float, float, float] = (-3.0, 2.0, 2.0)
 
     def score(self, text: str | None) -> float:
-        total, words = _matcher(self.weights, self.harmless).total(text or "")
-        z = float(np.dot(self.curve, features(total, words)))
-        return 1 / (1 + math.exp(-min(max(z, -30.0), 30.0)))
+        return self.scores([text])[0]
+
+    def scores(self, texts: Iterable[str | None]) -> list[float]:
+        matcher = held_model(Matcher, self.weights, self.harmless)
+        found = []
+        for text in texts:
+            z = float(np.dot(self.curve, features(*matcher.total(text or ""))))
+            found.append(1 / (1 + math.exp(-min(max(z, -30.0), 30.0))))
+        return found
 
 
 def features(total: float, words: int) -> tuple[float, float, float]:
@@ -109,17 +114,12 @@ class Matcher:
         return total, len(text.split())
 
 
-@lru_cache(maxsize=4)
-def _matcher(weights: tuple[tuple[str, float], ...], harmless: tuple[str, ...]) -> Matcher:
-    return Matcher(weights, harmless)
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> ToxicityModel:
     """Learn a model from the texts of ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, toxic``).
 
     At most ``max_texts`` labelled documents are used, chosen by a hash of the
-    doc_id; labels other than 0 and 1 are left out.  The lexicon keeps the
-    ``max_terms`` strongest terms.  Without labels of both kinds, the given
+    doc_id; labels other than 0 and 1 are left out.  The lexicon holds every term
+    whose share of toxic texts is beyond chance; these texts bound their number.  Without labels of both kinds, the given
     lexicon and a fixed curve are used.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -153,12 +153,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, ma
         counts.filter((share > rate) & (F.col("t") >= 3))
         .withColumns({"gain": gain, "weight": F.ln(share / (1 - share)) - math.log(rate / (1 - rate))})
         .filter(F.col("gain") > math.log(1e7))  # beyond what chance gives among ten million words
-        .orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+        .collect()
     )
     weights = tuple(sorted((given | {r["term"]: r["weight"] for r in terms}).items()))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _matcher(weights, HARMLESS)
+        matcher = held_model(Matcher, weights, HARMLESS)
         for batch in batches:
             totals, lengths = zip(*[matcher.total(t) for t in batch["text"].to_pylist()], strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -190,14 +190,24 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float,
         active.remove(min(negative, key=lambda i: curve[i]))
 
 
+def toxicity_of(model: ToxicityModel, text: str = "text") -> Column:
+    """A text's toxicity, from 0 to 1; a null text scores as an empty one."""
+
+    @F.pandas_udf("double")
+    def toxicity(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(texts), dtype=float)
+
+    return toxicity(F.coalesce(text, F.lit("")))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1; a null text scores as an empty one.
+    """``docs`` with ``toxicity``, in place of a column with this name.
 
-    All rows and columns stay; only ``text`` decides the score.
+    All rows and other columns stay; only ``text`` decides the score.
     """
+    return docs.withColumn("toxicity", toxicity_of(model))
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        return texts.map(model.score).astype(float)
 
-    return docs.withColumn("toxicity", toxicity(F.coalesce("text", F.lit(""))))
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """``docs`` without those of at least this toxicity, all columns as they were."""
+    return docs.filter(toxicity_of(model) < least)
