@@ -24,8 +24,7 @@ TOXIC = 0.5  # probability from which a document is rejected
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.filter(F.col("toxicity") < TOXIC).select(docs.columns)
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +32,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cleaned = repeated_spans.remove_repeated_sentences(docs)
-    emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.filter(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", length).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("_others")  # whatever they are called
+    cleaned = repeated_spans.remove_repeated_sentences(docs.select("doc_id", "text", others))
+    changed = F.col("n_removed") > 0
+    values = {c: F.col("_others")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    if "n_chars" in values:
+        values["n_chars"] = F.when(changed, F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    emptied = changed & (F.trim("text") == "")
+    return cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(*[values[c].alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    mixed = mixing.mix_sources(docs).filter("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return mixing.mixed_rows(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
