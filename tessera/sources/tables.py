@@ -39,6 +39,23 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str, whole_files: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Later steps then reread the files instead of recomputing the table, also
+    after an executor is lost, and non-deterministic partitionings are fixed.
+    The files stay until the owner of the shared folder clears it, since the
+    caller's DataFrame may still read them.
+
+    With ``whole_files`` each partition becomes one row group, which Spark
+    never divides between tasks: rows that were together stay together.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    options = {"parquet.block.size": str(1 << 30)} if whole_files else {}
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,6 +68,12 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
 
 
+def set_file_time(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set when a file was last changed, which is the order in which file streams read."""
+    p, fs = _fs(spark, path)
+    fs.setTimes(p, seconds * 1000, -1)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     p, fs = _fs(spark, path)
