@@ -98,7 +98,8 @@ def assign_cells(points: DataFrame, grid: Grid = STANDARD_GRID, x: str = "x", y:
     return points.withColumns(cols).where(F.col("cell_id").isNotNull())
 
 
-def _row_col_from_id(n_cols: Column | int) -> dict[str, Column]:
+def row_and_column(n_cols: Column | int) -> dict[str, Column]:
+    """Row and column of a cell from its id."""
     n = n_cols if isinstance(n_cols, Column) else F.lit(n_cols)
     return {
         "cell_row": _floor_div(F.col("cell_id") - 1, n),
@@ -115,7 +116,7 @@ def cell_counts(cells: DataFrame, grid: Grid = STANDARD_GRID, keys: tuple[str, .
     return (
         cells.groupBy(*keys, "cell_id")
         .agg(F.count(F.lit(1)).alias("point_count"))
-        .withColumns(_row_col_from_id(grid.n_cols))
+        .withColumns(row_and_column(grid.n_cols))
         .select(*keys, "cell_id", "cell_row", "cell_col", "point_count")
     )
 
@@ -186,7 +187,7 @@ def scatter_totals(counts: DataFrame, n_rows, n_cols, keys: tuple[str, ...] = ()
             F.sum(F.when(F.col("is_self"), F.col("point_count")).otherwise(0)).alias("point_count"),
             F.sum(F.when(~F.col("is_self"), F.col("point_count")).otherwise(0)).alias("neighbor_sum"),
         )
-        .withColumns(_row_col_from_id(nc))
+        .withColumns(row_and_column(nc))
     )
 
 
@@ -269,7 +270,7 @@ def neighbor_scores(
     matched in place without being shuffled.
     """
     pairs = expand_neighbors(
-        top.select("cell_id").withColumns(_row_col_from_id(grid.n_cols)),
+        top.select("cell_id").withColumns(row_and_column(grid.n_cols)),
         grid.n_rows,
         grid.n_cols,
         skip_lower_row_from=skip_lower_row_from,

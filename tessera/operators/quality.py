@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_control
+from tessera.sources.tables import materialize
 
 HOUR_MICROS = 3_600_000_000
 
@@ -69,3 +70,39 @@ def id_variants(df: DataFrame, col: str = "cust_id") -> DataFrame:
         .agg(F.countDistinct(col).alias("variants"), F.count(F.lit(1)).alias("lines"))
         .where(F.col("variants") >= 2)
     )
+
+
+def feed_of(file: str = "file") -> Column:
+    """The feed that a file belongs to: its name up to the last '-', or all of it without one."""
+    name = F.substring_index(file, "/", -1)
+    return F.regexp_replace(name, r"(?s)-[^-]*\z", "")
+
+
+def overlapping_deliveries(lines: DataFrame, bucket_hours: int = 6) -> DataFrame:
+    """Pairs of files of one feed that were under way at the same time.
+
+    A file is under way from its smallest batch_ts to its largest arrived_at.  Files meet in the spans
+    of ``bucket_hours`` that both touch, and a pair counts in the one where its overlap
+    starts; files of a feed that are far apart are never compared.  ``file_a`` starts first;
+    ``overtaken`` says that ``file_b`` started later and ended earlier.
+    """
+    spans = lines.groupBy("file").agg(F.min("batch_ts").alias("start"), F.max("arrived_at").alias("end"))
+    size = bucket_hours * 3600
+    bucket = {end: F.floor(F.unix_seconds(end) / size) for end in ("start", "end")}
+    dealt = materialize(
+        spans.where("start <= end").select(
+            feed_of().alias("feed"), "file", "start", "end", F.explode(F.sequence(bucket["start"], bucket["end"])).alias("_bucket")
+        ),
+        "file-spans",
+    )
+    a, b = (dealt.select("feed", "_bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("file", "start", "end")]) for side in "ab")
+    first = (F.col("start_a") < F.col("start_b")) | ((F.col("start_a") == F.col("start_b")) & (F.col("file_a") < F.col("file_b")))
+    together = a.join(b, ["feed", "_bucket"]).where(first & (F.col("start_b") <= F.col("end_a")))
+    return together.where(F.floor(F.unix_seconds("start_b") / size) == F.col("_bucket")).select(
+        "feed",
+        "file_a",
+        "file_b",
+        F.col("start_b").alias("overlap_start"),
+        F.least("end_a", "end_b").alias("overlap_end"),
+        ((F.col("start_b") > F.col("start_a")) & (F.col("end_b") < F.col("end_a"))).alias("overtaken"),
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_day, utc_hour
+from tessera.operators.grid import STANDARD_GRID, Grid, neighbor_count, row_and_column, scatter_totals
+from tessera.sources.tables import materialize
 
 
 def daily_cell_counts(cells: DataFrame, ts: str = "batch_ts") -> DataFrame:
@@ -49,13 +53,20 @@ def day_over_day(daily: DataFrame) -> DataFrame:
     )
 
 
-def drop_late_rows(rows: DataFrame, event: str = "batch_ts", arrival: str = "arrived_at", delay_hours: int = 24) -> DataFrame:
+def drop_late_rows(
+    rows: DataFrame,
+    event: str = "batch_ts",
+    arrival: str = "arrived_at",
+    delay_hours: int = 24,
+    latest_before: Column | None = None,
+) -> DataFrame:
     """Keep rows whose event time is not behind the stream's watermark.
 
     A row's watermark is the latest event time among rows that arrived
     strictly earlier, less ``delay_hours``; rows arriving together share
     it, and the first arrivals have none.  This is the rule a streaming
     watermark applies when each arrival instant is one micro-batch.
+    ``latest_before`` is the latest event time of rows that arrived before these.
 
     The running maximum over arrival instants is computed in two levels so
     that no task holds every instant: a maximum per arrival day, a running
@@ -76,7 +87,7 @@ def drop_late_rows(rows: DataFrame, event: str = "batch_ts", arrival: str = "arr
         .select(
             arrival,
             (
-                F.greatest("_prev_days", "_prev_in_day") - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+                F.greatest("_prev_days", "_prev_in_day", F.lit(None) if latest_before is None else latest_before) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
             ).alias("_watermark"),
         )
     )
@@ -92,3 +103,51 @@ def hourly_cell_counts(cells: DataFrame, event: str = "batch_ts") -> DataFrame:
     return cells.groupBy(utc_hour(event).alias("window_start"), "cell_id").agg(
         F.count(F.lit(1)).alias("point_count")
     )
+
+
+def space_time_hotspots(cells: DataFrame, grid: Grid = STANDARD_GRID, ts: str = "batch_ts", least: float = 2.576) -> DataFrame:
+    """Cells and days whose surroundings hold more points than chance explains (Getis-Ord Gi*).
+
+    Every cell of the grid on every UTC day from the first to the last is a cube, empty or not.
+    A cube's block is itself and all cubes at most one row, column and day away.  Its score is the
+    distance of the block's points from their expectation, in standard deviations; cubes of
+    at least ``least`` are returned: ``day, cell_id, point_count, block_points, score``.
+
+    Only occupied cubes are stored.  Their counts are sent to the cells around them and then
+    to the days around those, so empty cubes come up only next to occupied ones; no other can
+    have a positive score.
+    """
+    daily = materialize(
+        daily_cell_counts(cells, ts).withColumns(row_and_column(grid.n_cols)), "daily-cells"
+    )
+    whole = daily.agg(
+        F.min("day").alias("first"),
+        F.max("day").alias("last"),
+        F.sum("point_count").alias("points"),
+        F.sum(F.col("point_count").cast("decimal(38,0)") * F.col("point_count")).alias("squares"),
+    ).first()
+    days = (whole["last"] - whole["first"]).days + 1 if whole["points"] else 0
+    n = days * grid.n_cells
+    spread = n * int(whole["squares"] or 0) - int(whole["points"] or 0) ** 2  # n * n times the variance
+    mean, deviation = (whole["points"] / n, math.sqrt(spread) / n) if n else (0.0, 0.0)
+    around = scatter_totals(daily, grid.n_rows, grid.n_cols, keys=("day",)).select(
+        "day", "cell_id", "point_count", (F.col("point_count") + F.col("neighbor_sum")).alias("layer")
+    )
+    steps = F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("_step")
+    moved = around.select("*", steps).withColumn("day", F.date_add("day", F.col("_step")))
+    blocks = (
+        moved.where(F.col("day").between(F.lit(whole["first"]), F.lit(whole["last"])))
+        .groupBy("day", "cell_id")
+        .agg(
+            F.sum(F.when(F.col("_step") == 0, F.col("point_count")).otherwise(0)).alias("point_count"),
+            F.sum("layer").alias("block_points"),
+        )
+        .withColumns(row_and_column(grid.n_cols))
+    )
+    layers = 1 + (F.col("day") > F.lit(whole["first"])).cast("int") + (F.col("day") < F.lit(whole["last"])).cast("int")
+    cubes = (neighbor_count(F.col("cell_row"), F.col("cell_col"), grid.n_rows, grid.n_cols) + 1) * layers
+    expected_spread = F.lit(deviation) * F.sqrt((F.lit(float(n)) * cubes - cubes * cubes) / F.lit(float(max(n - 1, 1))))
+    score = F.try_divide(F.col("block_points") - F.lit(mean) * cubes, expected_spread)
+    return blocks.withColumn("score", score).where(F.col("score") >= least).select(
+        "day", "cell_id", "point_count", "block_points", "score"
+    )

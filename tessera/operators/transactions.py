@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.time import utc_hour
+from tessera.functions.time import utc_day, utc_hour
+from tessera.sources.tables import materialize
 
 MIN_TOTAL = 200.0
 HIGH_TOTAL = 600.0
@@ -310,3 +311,87 @@ def distinct_customers_estimate(
     return est.join(exact, est[by].eqNullSafe(exact[by]), "left").select(
         est[by].alias(by), F.coalesce(exact["exact"], est["est"]).cast("long").alias("customers")
     )
+
+
+def bought_together(transactions: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that at least ``min_share`` of all customers bought both of.
+
+    The description names the product; empty ones are left out, and a customer counts once for
+    each product.  Products that too few customers buy cannot be in such a pair and go before
+    pairs are formed, which leaves each customer a bounded set: with b products to a customer
+    on average, at most b / ``min_share`` products remain.  ``lift`` says how much more often a pair is bought
+    than if customers chose products independently.
+    """
+    bought = materialize(
+        transactions.where("description <> ''").select("cust_id", F.col("description").alias("product")).distinct(),
+        "products-bought",
+    )
+    customers = bought.select("cust_id").distinct().count()
+    least = min_share * customers - 1e-9
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
+    frequent = materialize(buyers, "frequent-products")
+    baskets = bought.join(frequent.select("product"), "product").groupBy("cust_id").agg(
+        F.array_sort(F.collect_list("product")).alias("products")
+    )
+    first = baskets.select("products", F.posexplode("products").alias("_at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("products", F.col("_at") + 2, F.size("products"))).alias("product_b"))
+    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers_both")).where(
+        F.col("customers_both") >= least
+    )
+    for side in ("a", "b"):
+        both = both.join(frequent.toDF(f"product_{side}", f"customers_{side}"), f"product_{side}")
+    lift = F.col("customers_both") * F.lit(float(customers)) / (F.col("customers_a") * F.col("customers_b"))
+    return both.select("product_a", "product_b", "customers_a", "customers_b", "customers_both", lift.alias("lift"))
+
+
+def weighted_medians(values: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """The exact median of each key's values, ``key, median``; the mean of the middle two for an even number.
+
+    Equal values come as one row with their number.  Running sums in order of value find the
+    middle, so a task reads a large key's values as a sorted stream and holds none of them.
+    """
+    in_order = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    sums = values.withColumns(
+        {"_upto": F.sum(weight).over(in_order), "_all": F.sum(weight).over(Window.partitionBy(key))}
+    )
+    # Places from 1: the middle one, or two, are those from (all + 1) / 2 rounded down to rounded up.
+    low, high = F.floor((F.col("_all") + 1) / 2), F.ceil((F.col("_all") + 1) / 2)
+    return sums.groupBy(key).agg(
+        (
+            (F.min(F.when(F.col("_upto") >= low, F.col(value))) + F.min(F.when(F.col("_upto") >= high, F.col(value)))) / 2
+        ).alias("median")
+    )
+
+
+def unusual_transactions(transactions: DataFrame, least: float = 3.5) -> DataFrame:
+    """Transactions far from their customer's median total: ``trans_id, cust_id, total, usual_total, spread, score``.
+
+    ``spread`` is the median distance from ``usual_total``; ``score`` is the distance in units of it, scaled to
+    standard deviations of a normal distribution and rounded to six decimals.  Customers without
+    spread have no rows.  Equal totals of a customer are merged before any shuffle by customer.
+    """
+    rows = materialize(transactions.select("trans_id", "cust_id", "total"), "customer-totals")
+    counts = rows.groupBy("cust_id", "total").agg(F.count(F.lit(1)).alias("n"))
+    usual = materialize(weighted_medians(counts, "cust_id", "total", "n"), "usual-totals")
+    distance = counts.join(usual, "cust_id").select("cust_id", F.abs(F.col("total") - F.col("median")).alias("distance"), "n")
+    spread = weighted_medians(distance, "cust_id", "distance", "n").withColumnRenamed("median", "spread").where("spread > 0")
+    known = usual.withColumnRenamed("median", "usual_total").join(spread, "cust_id")
+    score = F.round(0.6745 * F.abs(F.col("total") - F.col("usual_total")) / F.col("spread"), 6)
+    return rows.join(known, "cust_id").withColumn("score", score).where(F.col("score") > least).select(
+        "trans_id", "cust_id", "total", "usual_total", "spread", "score"
+    )
+
+
+def customer_retention(transactions: DataFrame) -> DataFrame:
+    """Customers by the week of their first transaction who came back in each week, and their spend.
+
+    Columns: ``cohort_week, week, cohort_size, customers, retention, spend``; weeks start on Monday, UTC.
+    """
+    week = F.date_trunc("week", utc_day("arrived_at")).cast("date")
+    weekly = transactions.groupBy("cust_id", week.alias("week")).agg(F.sum("total").alias("spend"))
+    cohorts = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("cust_id")))
+    table = cohorts.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("customers"), F.sum("spend").alias("spend"))
+    own = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return table.withColumn("cohort_size", own).select(
+        "cohort_week", "week", "cohort_size", "customers", (F.col("customers") / F.col("cohort_size")).alias("retention"), "spend"
+    )

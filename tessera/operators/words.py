@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.functions.text import space_tokens
+from tessera.sources.tables import materialize
 
 # Unicode White_Space characters, as a Java regular-expression class.
 WHITE_SPACE_RUN = r"[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
@@ -143,18 +144,39 @@ def nfkc_casefold(s: pd.Series) -> pd.Series:
     return s.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t).casefold())
 
 
-def normalized_word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
-    """Counts of words after NFKC, case folding and edge-punctuation stripping.
+def normalized_words(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per word after NFKC, case folding and edge-punctuation stripping: ``*keep, word``.
 
     Only normalization and folding run in Python, vectorized over Arrow
     batches; splitting on White_Space runs and stripping category-P edges
     are JVM regular expressions.
     """
-    pieces = lines.select(F.explode(F.split(nfkc_casefold(F.col(text)), WHITE_SPACE_RUN, -1)).alias("piece"))
-    words = pieces.select(F.regexp_replace("piece", EDGE_PUNCTUATION, "").alias("word")).where(
-        F.col("word") != ""
+    pieces = lines.select(*keep, F.explode(F.split(nfkc_casefold(F.col(text)), WHITE_SPACE_RUN, -1)).alias("piece"))
+    return pieces.select(*keep, F.regexp_replace("piece", EDGE_PUNCTUATION, "").alias("word")).where(F.col("word") != "")
+
+
+def normalized_word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
+    """Counts of :func:`normalized_words`."""
+    return word_counts(normalized_words(lines, text))
+
+
+def file_keywords(words: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each file from the others: ``file, rank, word, count, files, score``.
+
+    A word scores its ``count`` in the file times the logarithm of all files over the ``files`` that
+    hold it, rounded to six decimals; ties go by code-point order.  Words are counted per file first, and each
+    file forwards only its best words to the ranking.
+    """
+    counts = materialize(word_counts_per_file(words), "words-of-files")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    n_files = counts.select("file").distinct().count()
+    score = F.round(F.col("count") * F.ln(F.lit(float(n_files)) / F.col("files")), 6)
+    best = Window.partitionBy("file").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(spread, "word").withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("file", "rank", "word", "count", "files", "score")
     )
-    return word_counts(words)
 
 
 def heavy_words(tokens: DataFrame, share: float = 0.001, capacity: int = 20_000) -> DataFrame:

@@ -36,6 +36,10 @@ TRANSACTION_SCHEMA = (
     "line_id bigint, file string, line_no int, line string, reason string, trans_id string, cust_id string, "
     "total double, num_items int, description string, arrived_at timestamp, accepted boolean"
 )
+TABLE_SCHEMA = (
+    "trans_id string, cust_id string, total double, num_items int, description string, line_id bigint, "
+    "arrived_at timestamp, file string, line_no int"
+)
 CELL_DELTA_SCHEMA = "cell_id bigint, point_count bigint, last_day date"
 WORD_DELTA_SCHEMA = "word string, count bigint, last_day date"
 RETRY_SUFFIX = ".retry"
@@ -105,20 +109,35 @@ def ingest_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
-    """Add new accepted transaction lines to ``root``; quarantine the rest.
+    """Merge new transaction lines into the table at ``root``; quarantine those not accepted.
 
-    Stored are all accepted lines (each ``line_id`` once); the table of one
-    row per ``trans_id`` is derived from them by :func:`latest_transactions`,
-    so applying lines in any order, or twice, gives the same table.
+    The line that arrived last wins, so lines merged in any order, or twice, give the same table.
     """
     log = CommitLog(lines.sparkSession, root)
     stored = log.read("lines", TRANSACTION_SCHEMA).select("line_id")
     fresh = landing.distinct_lines(lines.join(stored, "line_id", "left_anti"))
-    log.commit(store_lines(landing.classify_transaction_lines(fresh), log, TRANSACTION_COLUMNS))
+    log.commit(store_transactions(landing.classify_transaction_lines(fresh), log))
     return log
 
 
-def latest_transactions(accepted: DataFrame) -> DataFrame:
+def store_transactions(classified: DataFrame, log: CommitLog) -> dict[str, str]:
+    """Write classified lines once, then the buckets of transactions that they change."""
+    folders = store_lines(classified, log, TRANSACTION_COLUMNS)
+    written = log.spark.read.schema(TRANSACTION_SCHEMA).option("basePath", folders["lines"]).parquet(folders["lines"])
+    new = latest_transactions(written.where("accepted"), keep=("file", "line_no"))
+
+    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return latest_transactions(stored.unionByName(updates), keep=("file", "line_no"))
+
+    return folders | log.upsert("transactions", TABLE_SCHEMA, new, "trans_id", merge)
+
+
+def current_transactions(log: CommitLog) -> DataFrame:
+    """The stored table: one row per ``trans_id``."""
+    return log.read_buckets("transactions", TABLE_SCHEMA).drop("file", "line_no")
+
+
+def latest_transactions(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``trans_id``: the line that arrived last wins.
 
     Arrival order is ``arrived_at``, then file path, then line number; a
@@ -128,7 +147,7 @@ def latest_transactions(accepted: DataFrame) -> DataFrame:
     order = F.struct("arrived_at", "file", "line_no", "line_id")
     win = accepted.groupBy("trans_id").agg(
         F.max_by(
-            F.struct("cust_id", "total", "num_items", "description", "line_id", "arrived_at"), order
+            F.struct("cust_id", "total", "num_items", "description", "line_id", "arrived_at", *keep), order
         ).alias("w")
     )
     return win.select("trans_id", "w.*")
@@ -137,7 +156,7 @@ def latest_transactions(accepted: DataFrame) -> DataFrame:
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest ``trans_lines`` into a new table; returns one row per transaction."""
     log = run_ingest_transactions(read_table(spark, folder, "trans_lines"), new_run_dir(spark, "ingest_transactions"))
-    return latest_transactions(loaded_transactions(log))
+    return current_transactions(log)
 
 
 def run_day_merges(

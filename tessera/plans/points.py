@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import plain_double_text
 from tessera.operators import grid as G
-from tessera.operators import layouts, quality, spatial, timeline
+from tessera.operators import clusters, layouts, quality, spatial, timeline
 from tessera.sources import landing
 from tessera.sources.sinks import pair_text, write_lines
 from tessera.sources.tables import new_run_dir, path_exists, read_table
@@ -112,6 +112,14 @@ def windowed_top_cells(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.top_cells_per_day(timeline.daily_cell_counts(_timed_cells(spark, folder)), 10)
 
 
+def space_time_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.space_time_hotspots(_timed_cells(spark, folder))
+
+
+def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.density_clusters(parse_points(spark, folder))
+
+
 def density_shift(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.day_over_day(timeline.daily_cell_counts(_timed_cells(spark, folder)))
 

@@ -66,6 +66,11 @@ def normalized_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return W.normalized_word_counts(text_lines(spark, folder))
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return W.file_keywords(W.normalized_words(text_lines(spark, folder), keep=("file",)), 10)
+
+
 def description_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token frequencies over the trimmed descriptions of parsed transactions."""
     tx = landing.parse_transactions(read_table(spark, folder, "trans_lines"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators import quality
 from tessera.operators import transactions as T
 from tessera.operators.spatial import approx_quantiles
+from tessera.plans.ingest import latest_transactions
 from tessera.sources import landing
 from tessera.sources.sinks import read_saved_lines, row_text, write_lines, write_rows
 from tessera.sources.tables import new_run_dir, path_exists, read_table
@@ -111,6 +112,28 @@ def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_quantiles(totals, "total", [0.25, 0.5, 0.75, 0.9, 0.99])
 
 
+def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every accepted transaction."""
+    accepted = landing.accepted_transactions(trans_lines(spark, folder), keep=ARRIVAL)
+    return latest_transactions(accepted)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return T.bought_together(stored_transactions(spark, folder), 0.01)
+
+
+def unusual_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return T.unusual_transactions(stored_transactions(spark, folder), 3.5)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return T.customer_retention(stored_transactions(spark, folder))
+
+
+def overlapping_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.overlapping_deliveries(trans_lines(spark, folder))
+
+
 @dataclass
 class TransactionReport:
     """Outputs of one run of the transaction job, keyed by view name."""

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_hour
 from tessera.operators import grid as G
 from tessera.operators import transactions as T
 from tessera.operators import words as W
-from tessera.plans.ingest import TRANSACTION_COLUMNS, store_lines
-from tessera.plans.store import CommitLog, write_folder
+from tessera.operators.timeline import drop_late_rows
+from tessera.plans.ingest import store_transactions
+from tessera.plans.store import CommitLog, replace_rows, write_folder
 from tessera.sources import landing
+from tessera.sources.tables import materialize
 
 POINT_LINES_SCHEMA = (
     "line_id bigint, file string, line_no int, line string, batch_ts timestamp, arrived_at timestamp"
@@ -28,6 +31,8 @@ TEXT_LINES_SCHEMA = "line_id bigint, file string, line_no int, line string, arri
 CELL_COUNT_SCHEMA = "cell_id bigint, point_count bigint"
 TOP_SCHEMA = "rank int, cell_id bigint, score double"
 WORD_SCHEMA = "word string, count bigint"
+WINDOW_SCHEMA = "window_start timestamp, cell_id bigint, point_count bigint"
+HOUR_MICROS = 3_600_000_000
 CUSTOMER_SCHEMA = "cust_id string, base_count bigint, high_count bigint"
 
 
@@ -43,7 +48,7 @@ def line_stream(spark: SparkSession, source: str, schema: str, files_per_batch:
 def _run(stream: DataFrame, root: str, mode: str, handle) -> CommitLog:
     """Run ``stream`` until the available input is consumed.
 
-    ``handle(batch_df, log)`` returns the folders to commit for one batch.
+    ``handle(batch_df, log)`` returns the folders to commit for one batch, alone or with the job's state.
     """
     log = CommitLog(stream.sparkSession, root)
     done = log.keys()
@@ -51,7 +56,9 @@ def _run(stream: DataFrame, root: str, mode: str, handle) -> CommitLog:
     def each(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in done:
             return
-        log.commit(handle(batch, log), keys=[str(batch_id)])
+        result = handle(batch, log)
+        folders, state = result if isinstance(result, tuple) else (result, None)
+        log.commit(folders, keys=[str(batch_id)], state=state)
         done.add(str(batch_id))
 
     query = (
@@ -100,18 +107,12 @@ def stream_density_top_k(lines: DataFrame, root: str, k: int = 100) -> CommitLog
     return _run(counts, root, "complete", handle)
 
 
-def _merge_updates(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Replace the rows of updated keys; keep the rest."""
-    return current.join(updates.select(key), key, "left_anti").unionByName(updates)
-
-
 def stream_word_counts(lines: DataFrame, root: str) -> CommitLog:
-    """Token frequencies; each batch's changed counts are merged into the table."""
+    """Token frequencies; each batch rewrites the buckets of words whose counts changed."""
     counts = W.word_counts(W.tokenize(lines, keep=()))
 
     def handle(batch: DataFrame, log: CommitLog) -> dict:
-        current = log.read("table", WORD_SCHEMA, latest_only=True)
-        return {"table": write_folder(_merge_updates(current, batch, "word"), log.new_folder("table"))}
+        return log.upsert("table", WORD_SCHEMA, batch, "word", replace_rows("word"))
 
     return _run(counts, root, "update", handle)
 
@@ -126,13 +127,12 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def stream_high_value_customers(lines: DataFrame, root: str) -> CommitLog:
-    """Per-customer base and high counts, merged into a table after each batch."""
+    """Per-customer base and high counts; each batch rewrites the buckets of customers that changed."""
     parsed = landing.classify_transaction_lines(_distinct_lines(lines)).where(F.col("n_fields") >= 5)
     counts = T.customer_decision_counts(parsed)
 
     def handle(batch: DataFrame, log: CommitLog) -> dict:
-        current = log.read("table", CUSTOMER_SCHEMA, latest_only=True)
-        return {"table": write_folder(_merge_updates(current, batch, "cust_id"), log.new_folder("table"))}
+        return log.upsert("table", CUSTOMER_SCHEMA, batch, "cust_id", replace_rows("cust_id"))
 
     return _run(counts, root, "update", handle)
 
@@ -142,33 +142,60 @@ def high_value_from(table: DataFrame) -> DataFrame:
 
 
 def stream_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
-    """Store each batch's accepted and rejected lines, as batch ingestion does.
+    """Merge each batch's lines into the stored table, as batch ingestion does.
 
-    Read them with ``loaded_transactions``, ``latest_transactions`` and
-    ``quarantined`` of :mod:`tessera.plans.ingest`.
+    Read it with ``current_transactions`` and ``quarantined`` of
+    :mod:`tessera.plans.ingest`.
     """
     classified = landing.classify_transaction_lines(_distinct_lines(lines))
 
     def handle(batch: DataFrame, log: CommitLog) -> dict:
-        return store_lines(batch, log, TRANSACTION_COLUMNS)
+        return store_transactions(batch, log)
 
     return _run(classified, root, "append", handle)
 
 
-def stream_windowed_cell_counts(lines: DataFrame, root: str, delay: str = "24 hours") -> CommitLog:
-    """Hourly event-time counts per cell; late rows behind the watermark dropped.
+def stream_windowed_cell_counts(lines: DataFrame, root: str, delay_hours: int = 24) -> CommitLog:
+    """Hourly event-time counts per cell; rows behind the stream by more than ``delay_hours`` are dropped.
+
+    A row is late if its event time lies more than the delay before the latest event time that
+    arrived strictly earlier, within its own micro-batch too, so results do not depend on how
+    the stream is cut into batches.  A batch must hold whole arrival instants, in order.  The
+    latest event time is committed with each batch's counts.
 
-    Append mode emits each hour window once the watermark has passed it.
+    A window's counts are emitted once, when no later row can belong to it; until then
+    they are kept apart.  :func:`windowed_counts` reads both.
     """
-    cells = G.assign_cells(landing.parse_points(lines.where(F.col("batch_ts").isNotNull()), keep=("batch_ts",)))
-    counts = (
-        cells.withWatermark("batch_ts", delay)
-        .groupBy(F.window("batch_ts", "1 hour").alias("w"), "cell_id")
-        .agg(F.count(F.lit(1)).alias("point_count"))
-        .select(F.col("w.start").alias("window_start"), "cell_id", "point_count")
-    )
 
-    def handle(batch: DataFrame, log: CommitLog) -> dict:
-        return {"windows": write_folder(batch, log.new_folder("windows"))}
+    def handle(batch: DataFrame, log: CommitLog) -> tuple[dict, str | None]:
+        timed = landing.parse_points(batch.where("batch_ts IS NOT NULL"), keep=("batch_ts", "arrived_at"))
+        # One row per delivery and cell, so lines are parsed once and all else is small.
+        reduced = materialize(
+            G.assign_cells(timed).groupBy("arrived_at", "batch_ts", "cell_id").agg(F.count(F.lit(1)).alias("point_count")),
+            "timed-cells",
+        )
+        seen = log.state()
+        latest = F.lit(int(seen) if seen else None).cast("long")
+        kept = drop_late_rows(reduced, "batch_ts", "arrived_at", delay_hours, F.timestamp_micros(latest))
+        counts = kept.groupBy(utc_hour("batch_ts").alias("window_start"), "cell_id").agg(
+            F.sum("point_count").alias("point_count")
+        )
+        newest = reduced.agg(F.max(F.unix_micros("batch_ts"))).first()[0]
+        now = max((int(x) for x in (seen, newest) if x is not None), default=None)
+        still_open = log.read("open", WINDOW_SCHEMA, latest_only=True).unionByName(counts)
+        windows = materialize(
+            still_open.groupBy("window_start", "cell_id").agg(F.sum("point_count").alias("point_count")), "open-windows"
+        )
+        final = F.unix_micros("window_start") + (1 + delay_hours) * HOUR_MICROS <= F.lit(now).cast("long")
+        closed = F.coalesce(final, F.lit(False))
+        return {
+            "final": write_folder(windows.where(closed), log.new_folder("final")),
+            "open": write_folder(windows.where(~closed), log.new_folder("open")),
+        }, None if now is None else str(now)
+
+    return _run(lines, root, "append", handle)
+
 
-    return _run(counts, root, "append", handle)
+def windowed_counts(log: CommitLog) -> DataFrame:
+    """All windows' counts: the final ones, and the open ones as they stand."""
+    return log.read("final", WINDOW_SCHEMA).unionByName(log.read("open", WINDOW_SCHEMA, latest_only=True))

@@ -40,7 +40,7 @@ def test_transaction_upsert_latest_arrival_wins(spark):
     root = new_run_dir(spark, "test_tx")
     I.run_ingest_transactions(late, root)
     log = I.run_ingest_transactions(late.unionByName(early), root)
-    table = {r.trans_id: r.total for r in I.latest_transactions(I.loaded_transactions(log)).collect()}
+    table = {r.trans_id: r.total for r in I.current_transactions(log).collect()}
     assert table == {"7": 250.0, "8": 5.0}
 
 
@@ -108,3 +108,13 @@ def test_streamed_lines_far_behind_are_kept_and_a_restart_adds_only_new_ones(spa
     log = stream_ingest_transactions(line_stream(spark, source, TRANS_LINES_SCHEMA), root)
     assert sorted(r.line_id for r in I.loaded_transactions(log).collect()) == [1, 2]
     assert [r.line for r in I.quarantined(log).collect()] == ["short"]
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark):
+    root = new_run_dir(spark, "test_buckets")
+    I.run_ingest_transactions(line_table(spark, [f"{i},C,{i},1,x" for i in range(200)]), root)
+    log = I.run_ingest_transactions(line_table(spark, ["7,C,999,1,x"], start_id=900, arrived_at=dt.datetime(2026, 12, 1)), root)
+    first, second = (c["buckets"]["transactions"] for c in log.commits())
+    assert len(first) > 20 and len(second) == 1
+    table = {r.trans_id: r.total for r in I.current_transactions(log).collect()}
+    assert len(table) == 200 and table["7"] == 999 and table["8"] == 8

@@ -1,9 +1,23 @@
 import datetime as dt
+import math
+import random
+from statistics import fmean, pstdev
 
 import pytest
 
 from tessera.functions.time import utc_day, utc_hour
 from tessera.operators import timeline as L
+from tessera.operators.grid import Grid, assign_cells
+from tessera.sources import landing
+from tessera.sources.tables import new_run_dir
+from tessera.streaming.jobs import (
+    POINT_LINES_SCHEMA,
+    WINDOW_SCHEMA,
+    line_stream,
+    stream_windowed_cell_counts,
+    windowed_counts,
+)
+from tests.conftest import line_table
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/Los_Angeles"])
@@ -51,3 +65,50 @@ def test_rows_a_day_behind_earlier_arrivals_are_late(spark):
     ]
     kept = L.drop_late_rows(spark.createDataFrame(rows, "id long, batch_ts timestamp, arrived_at timestamp"))
     assert sorted(r.id for r in kept.collect()) == [1, 2, 3]
+
+
+def test_space_time_hotspots_equal_brute_force(spark):
+    """On a grid of 5 x 4 cells over four days, the second of them empty."""
+    grid = Grid(1, 50, 1, 40, 10)
+    rng = random.Random(1)
+    day = dt.datetime(2026, 11, 1, 23)
+    places = [(rng.randrange(1, 51), rng.randrange(1, 41), day + dt.timedelta(days=rng.choice([0, 2, 3]))) for _ in range(30)]
+    places += [(1, 40, day)] * 25 + [(25, 15, day + dt.timedelta(days=3))] * 30
+    points = spark.createDataFrame([*places, (5, 5, None)], "x int, y int, batch_ts timestamp")
+    got = {(r.day.day, r.cell_id): (r.point_count, r.block_points, r.score) for r in L.space_time_hotspots(assign_cells(points, grid), grid, least=1.0).collect()}
+    count = {(d, r, c): 0 for d in range(1, 5) for r in range(4) for c in range(5)}
+    for x, y, at in places:
+        count[at.day, (40 - y) // 10, (x - 1) // 10] += 1
+    n, mean, deviation = len(count), fmean(count.values()), pstdev(count.values())
+    expected = {}
+    for d, r, c in count:
+        block = [v for (e, s, k), v in count.items() if abs(d - e) < 2 and abs(r - s) < 2 and abs(c - k) < 2]
+        w = len(block)
+        score = (sum(block) - mean * w) / (deviation * math.sqrt((n * w - w * w) / (n - 1)))
+        if score >= 1:
+            expected[d, r * 5 + c + 1] = (count[d, r, c], sum(block), pytest.approx(score))
+    assert got == expected and any(v[0] == 0 for v in got.values())
+    same = spark.createDataFrame([(1, day)], "cell_id long, batch_ts timestamp")
+    assert L.space_time_hotspots(same, Grid(1, 10, 1, 10, 10)).count() == L.space_time_hotspots(same.limit(0)).count() == 0
+
+
+def test_streamed_windows_equal_the_batch_rule_across_a_restart(spark):
+    """Lines made up for the test: late ones in hours still open and already closed, in three deliveries."""
+    source, root = new_run_dir(spark, "window_source"), new_run_dir(spark, "window_stream")
+    rng = random.Random(2)
+    start = dt.datetime(2026, 11, 1)
+    lines = [
+        (i, "f", i, rng.choice(["5,5", "99,99", "bad"]), rng.choice([None, *[at - dt.timedelta(hours=rng.choice([0, 1, 20, 24, 30, 60]))] * 9]), at)
+        for i, at in enumerate(sorted(start + dt.timedelta(hours=rng.randrange(200)) for _ in range(300)))
+    ]
+    schema = line_table(spark, ["x"]).schema
+    for low, high in ((0, 60), (60, 61), (61, 200)):
+        part = [r for r in lines if dt.timedelta(hours=low) <= r[-1] - start < dt.timedelta(hours=high)]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        log = stream_windowed_cell_counts(line_stream(spark, source, POINT_LINES_SCHEMA), root)
+    whole = landing.parse_points(spark.createDataFrame(lines, schema).where("batch_ts IS NOT NULL"), keep=("batch_ts", "arrived_at"))
+    expected = L.hourly_cell_counts(assign_cells(L.drop_late_rows(whole)))
+    got = [tuple(r) for r in windowed_counts(log).collect()]
+    assert sorted(got) == sorted(tuple(r) for r in expected.collect())
+    final = log.read("final", WINDOW_SCHEMA).collect()
+    assert final and len({(r.window_start, r.cell_id) for r in final}) == len(final) < len(got)
