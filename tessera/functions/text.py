@@ -149,3 +149,14 @@ def plain_double_text(c: Column | str) -> Column:
     # Negative exponent: "0." then zeros, then the digits.
     neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     return F.when(~s.contains("E"), s).when(exp >= 0, pos).otherwise(neg)
+
+
+def shortest_float_text(c: Column | str) -> Column:
+    """Text of a 32-bit float in a double column: the fewest digits that read back as the same float.
+
+    Plain or with an exponent as in :func:`java_double_text`.
+    """
+    value = _col(c)
+    tries = [F.format_string(f"%.{digits}e", value).try_cast("double") for digits in range(9)]
+    same = [F.when(t.cast("float") == value.cast("float"), t) for t in tries]
+    return java_double_text(F.coalesce(*same, value))

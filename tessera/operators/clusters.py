@@ -22,6 +22,8 @@ from tessera.operators.components import connected_components
 from tessera.sources.tables import materialize
 
 TILE_SQUARES = 17  # to a side of a tile
+TASKS = 200  # however small the table is, tiles take their time
+_BEFORE, _ROW = 2, 32  # squares in the margin before a tile, and room for all squares of a tile in a row
 _FOUND = "x int, y int, is_core boolean, near array<long>, links array<long>"
 
 
@@ -58,9 +60,14 @@ class _Tile:
         own = slice(2 * radius, 2 * radius + self.side)
         self.points = points[own, own] > 0
 
-    def square_id(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The square of places within the tile or its margin, as one number."""
-        return (x + self.x0) // self.square * (1 << 32) + (y + self.y0) // self.square
+    def square_of(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The square of places within the tile or its margin, numbered within the tile."""
+        return (x // self.square + _BEFORE) * _ROW + y // self.square + _BEFORE
+
+    def square_id(self, own: np.ndarray) -> np.ndarray:
+        """The same squares, numbered within the domain."""
+        column, row = np.divmod(own, _ROW)
+        return (column - _BEFORE + self.x0 // self.square) * (1 << 32) + row - _BEFORE + self.y0 // self.square
 
     def found(self) -> pd.DataFrame:
         """Each point of the tile: whether it is core, and the squares of the nearest core points within the radius.
@@ -73,24 +80,39 @@ class _Tile:
         near: list[list[int]] = [[] for _ in x]
         links: list[list[int]] = [[] for _ in x]
         if self.core.any():
-            own = self.square_id(x, y)
-            for i in np.flatnonzero(core).tolist():
-                near[i] = [int(own[i])]
+            own = self.square_of(x, y)
+            for i, square in zip(np.flatnonzero(core).tolist(), self.square_id(own[core]).tolist(), strict=True):
+                near[i] = [square]
             open_points, length = np.flatnonzero(~core), 0
-            linked = []
-            cx, cy, cs = x[core], y[core], own[core]
+            cx, cy, squares = x[core], y[core], own[core]
+            linked = [np.empty(0, dtype=np.int64)]
             for distance, dx, dy in _offsets(radius):
                 if distance > length:  # points with a nearer core point are done
-                    open_points, length = np.array([i for i in open_points.tolist() if not near[i]], dtype=np.int64), distance
-                hit = open_points[self.core[x[open_points] + dx + radius, y[open_points] + dy + radius]]
-                for i, square in zip(hit.tolist(), self.square_id(x[hit] + dx, y[hit] + dy).tolist(), strict=True):
-                    near[i].append(square)
-                to = self.square_id(cx + dx, cy + dy)
-                joined = (to > cs) & self.core[cx + dx + radius, cy + dy + radius]
-                linked.append(np.unique(np.stack((cs[joined], to[joined])), axis=1))
-            first = {square: i for i, square in reversed(list(zip(np.flatnonzero(core).tolist(), cs.tolist(), strict=True)))}
-            for a, b in np.unique(np.concatenate(linked, axis=1), axis=1).T.tolist():
-                links[first[a]].append(b)
+                    open_points, length = open_points[[not near[i] for i in open_points.tolist()]], distance
+                if len(open_points):
+                    hit = open_points[self.core[x[open_points] + dx + radius, y[open_points] + dy + radius]]
+                    for i, square in zip(hit.tolist(), self.square_id(self.square_of(x[hit] + dx, y[hit] + dy)).tolist(), strict=True):
+                        near[i].append(square)
+                if len(cx):
+                    joined = self.core[cx + dx + radius, cy + dy + radius]
+                    to = self.square_of(cx[joined] + dx, cy[joined] + dy)
+                    linked.append(np.unique(squares[joined] * _ROW * _ROW + to))
+            first = dict(zip(squares[::-1].tolist(), np.flatnonzero(core)[::-1].tolist(), strict=True))
+            pairs = [p.tolist() for p in np.divmod(np.unique(np.concatenate(linked)), _ROW * _ROW)]
+            # Squares of this tile that hang together are linked through one of them, which saves long chains.
+            root = {square: square for square in first}
+
+            def top(square: int) -> int:
+                while root[square] != square:
+                    root[square] = square = root[root[square]]
+                return square
+
+            for a, b in zip(*pairs, strict=True):
+                if b in root:
+                    root[top(a)] = top(b)
+            ends = {(a, b if b not in root else top(a)) for a, b in zip(*pairs, strict=True)}
+            for a, b in ends:
+                links[first[a]].append(int(self.square_id(np.int64(b))))
         lists = {name: pd.Series(value, dtype=object) for name, value in (("near", near), ("links", links))}
         return pd.DataFrame({"x": x + self.x0, "y": y + self.y0, "is_core": core} | lists)
 
@@ -127,7 +149,7 @@ def density_clusters(points: DataFrame, radius: int = 20, min_points: int = 5, m
         return _Tile(rows, radius, least).found()
 
     dealt = weighted.select("x", "y", "n", tiles("x")).select("*", tiles("y"))
-    found = materialize(dealt.groupBy("tile_x", "tile_y").applyInPandas(find, _FOUND), "found-points")
+    found = materialize(dealt.repartition(TASKS, "tile_x", "tile_y").groupBy("tile_x", "tile_y").applyInPandas(find, _FOUND), "found-points")
 
     # From here on there are at most as many rows as the domain has squares.
     links = found.select(F.element_at("near", 1).alias("a"), F.explode("links").alias("b"))

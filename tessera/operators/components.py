@@ -11,10 +11,10 @@ from tessera.sources.tables import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a`` and ``b``).
 
-    The component is the smallest node reachable.  Each pass moves every node to
-    its smallest neighbour and keeps the links between the places reached, so
-    the graph shrinks until no link is left.  Links to a common node take one or
-    two passes.
+    The component is the smallest node reachable.  Each pass moves every node to its
+    smallest neighbour, and from there on as long as that moves too, in steps that
+    double.  Only the links between the places reached are kept, so the number of nodes
+    at least halves with each pass, in long chains as well.
     """
     between = links.filter("a <> b")
     edges = materialize(
@@ -26,6 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves = materialize(
             both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).filter("to < node"), "moves"
         )
+        while True:
+            further = moves.select(F.col("node").alias("to"), F.col("to").alias("_further"))
+            jumped = materialize(moves.join(further, "to", "left").select("node", "to", "_further"), "moves")
+            moves = jumped.select("node", F.coalesce("_further", "to").alias("to"))
+            if jumped.where("_further IS NOT NULL").isEmpty():
+                break
         found = materialize(
             found.join(moves.withColumnRenamed("node", "component"), "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component")

@@ -14,6 +14,7 @@ aggregation is bounded by the number of cells, not the number of points.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -280,29 +281,29 @@ def neighbor_scores(
     ).select("cell_id", "neighbor_id", "score")
 
 
-def neighbors_text(neighbors: Column) -> Column:
-    """'{id:score};{id:score}' with scores in shortest plain notation."""
+def neighbors_text(neighbors: Column, number_text: Callable[[Column], Column] = plain_double_text) -> Column:
+    """'{id:score};{id:score}', scores as ``number_text`` writes them."""
     items = F.transform(
         neighbors,
         lambda n: F.concat(
             F.lit("{"),
             n["neighbor_id"].cast("string"),
             F.lit(":"),
-            plain_double_text(n["score"]),
+            number_text(n["score"]),
             F.lit("}"),
         ),
     )
     return F.array_join(items, ";")
 
 
-def neighbor_report(pairs: DataFrame) -> DataFrame:
+def neighbor_report(pairs: DataFrame, number_text: Callable[[Column], Column] = plain_double_text) -> DataFrame:
     """One row per top cell: its scored neighbors by ascending id, and as text."""
     grouped = pairs.groupBy("cell_id").agg(
         F.array_sort(
             F.collect_list(F.struct(F.col("neighbor_id"), F.col("score")))
         ).alias("neighbors")
     )
-    return grouped.withColumn("neighbors_text", neighbors_text(F.col("neighbors")))
+    return grouped.withColumn("neighbors_text", neighbors_text(F.col("neighbors"), number_text))
 
 
 def density_result(top: DataFrame, report: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import plain_double_text
+from tessera.functions.text import plain_double_text, shortest_float_text
 from tessera.operators import grid as G
 from tessera.operators import clusters, layouts, quality, spatial, timeline
 from tessera.sources import landing
 from tessera.sources.sinks import pair_text, write_lines
 from tessera.sources.tables import new_run_dir, path_exists, read_table
+from tessera.sources.textfiles import read_lines
 
 K = 100
 # The original job's bottom-row test compares cell ids with this value.
@@ -177,15 +178,17 @@ def run_density_report(
     ``<out>/<run_id>/P2_B`` ('(cell_id,score)' in rank order) and
     ``<out>/<run_id>/P2_C`` ('(cell_id,neighbors_text)', one file), and
     fails if ``<out>/<run_id>`` exists.  ``as_written`` reproduces the
-    original job: 32-bit float scores and its bottom-row test.
+    original job: 32-bit float scores, written as such, and its bottom-row test.
+    ``lines`` may be points classified already (:func:`landing.classify_points`).
     """
+    classified = lines if "reason" in lines.columns else landing.classify_point_lines(lines, grid)
     spark = lines.sparkSession
     run_id = run_id or datetime.now().strftime("%Y.%m.%d.%H.%M.%S")
     path = f"{out.rstrip('/')}/{run_id}" if out else None
     if path and path_exists(spark, path):
         raise FileExistsError(path)
     obs = Observation("point_lines")
-    classified = landing.classify_point_lines(lines, grid).observe(
+    classified = classified.observe(
         obs,
         F.count(F.lit(1)).alias("lines"),
         F.count(F.col("reason")).alias("invalid_lines"),
@@ -197,10 +200,11 @@ def run_density_report(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     top = G.top_k_cells(scores, k).persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = AS_WRITTEN_ROW_CUTOFF if as_written else None
-    report = G.neighbor_report(G.neighbor_scores(top, scores, grid, k, skip_lower_row_from=cutoff))
+    number_text = shortest_float_text if as_written else plain_double_text
+    report = G.neighbor_report(G.neighbor_scores(top, scores, grid, k, skip_lower_row_from=cutoff), number_text)
     result = G.density_result(top, report)
     if path:
-        b = top.select("rank", "cell_id", plain_double_text("score").alias("score"))
+        b = top.select("rank", "cell_id", number_text("score").alias("score"))
         write_lines(b.select("rank", pair_text(b, "cell_id", "score").alias("line")), f"{path}/P2_B", order_by=["rank"])
         write_lines(
             report.select("cell_id", pair_text(report, "cell_id", "neighbors_text").alias("line")),
@@ -224,6 +228,23 @@ def density_report_as_written(spark: SparkSession, folder: str) -> DataFrame:
     return run.result
 
 
+def density_report_generated(spark: SparkSession, folder: str) -> DataFrame:
+    """The hotspot job over points that are numbers already, saved under a new run folder."""
+    points = landing.classify_points(read_table(spark, folder, "generated_points").select("x", "y"))
+    return run_density_report(points, out=new_run_dir(spark, "density_report_generated")).result
+
+
+def density_report_from_files(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """The hotspot job from a folder of text files to one of report files, which are read back.
+
+    Columns: ``output`` ('P2_B' or 'P2_C'), ``line``, and ``pos``, the place in P2_B from 1 (null for P2_C).
+    """
+    run = run_density_report(read_lines(spark, source), out=out)
+    saved = {name: read_lines(spark, f"{run.path}/{name}") for name in ("P2_B", "P2_C")}
+    in_order = saved["P2_B"].select(F.lit("P2_B").alias("output"), "line", F.col("line_no").alias("pos"))
+    return in_order.union(saved["P2_C"].select(F.lit("P2_C"), "line", F.lit(None).cast("int")))
+
+
 def windowed_cell_counts_late(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly event-time counts per cell, rows more than a day behind dropped."""
     points = landing.parse_points(point_lines(spark, folder), keep=("batch_ts", "arrived_at"))

@@ -20,6 +20,7 @@ from tessera.plans.ingest import latest_transactions
 from tessera.sources import landing
 from tessera.sources.sinks import read_saved_lines, row_text, write_lines, write_rows
 from tessera.sources.tables import new_run_dir, path_exists, read_table
+from tessera.sources.textfiles import read_lines
 
 ARRIVAL = ("arrived_at", "file", "line_no")
 
@@ -212,6 +213,25 @@ def transaction_report(spark: SparkSession, folder: str) -> DataFrame:
     return run.results["high_value_customers"]
 
 
+def transaction_report_from_files(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """The transaction job from a folder of text files to its two saved results, which are read back.
+
+    Columns: ``output`` ('T2' or 'T6'), ``item``, the line's first value as written, and the four
+    statistics of T2 as numbers (null for T6).
+    """
+    run_transaction_report(read_lines(spark, source), out=out)
+    inside = F.regexp_extract("line", r"(?s)^\[(.*)\]\z", 1)
+    values = F.split(inside, ",")
+    numbers = ["sum_total", "avg_total", "min_total", "max_total"]
+    stats = read_saved_lines(spark, f"{out}/T2").select(
+        F.lit("T2").alias("output"),
+        F.get(values, F.lit(0)).alias("item"),
+        *[F.get(values, F.lit(i)).try_cast("double").alias(n) for i, n in enumerate(numbers, 1)],
+    )
+    customers = read_saved_lines(spark, f"{out}/T6").select(F.lit("T6"), inside, *[F.lit(None).cast("double")] * 4)
+    return stats.union(customers)
+
+
 def stats_as_written(raw: DataFrame) -> DataFrame:
     """Statistics per item-count text with totals compared as text.
 

@@ -45,15 +45,22 @@ def classify_point_lines(lines: DataFrame, grid: Grid = STANDARD_GRID) -> DataFr
         },
     )
     df = bind_columns(df, {"x": strict_float("_fx"), "y": strict_float("_fy")})
+    reason = F.when(~F.col("_two"), F.lit("fields")).otherwise(_point_reason(grid))
+    return df.withColumn("reason", reason).drop("_fx", "_rest", "_fy", "_two")
+
+
+def _point_reason(grid: Grid) -> Column:
     tx = F.col("x").try_cast("long")
     ty = F.col("y").try_cast("long")
     inside = tx.between(grid.x_min, grid.x_max) & ty.between(grid.y_min, grid.y_max)
-    reason = (
-        F.when(~F.col("_two"), F.lit("fields"))
-        .when(F.col("x").isNull() | F.col("y").isNull(), F.lit("number"))
-        .when(~F.coalesce(inside, F.lit(False)), F.lit("domain"))
+    return F.when(F.col("x").isNull() | F.col("y").isNull(), F.lit("number")).when(
+        ~F.coalesce(inside, F.lit(False)), F.lit("domain")
     )
-    return df.withColumn("reason", reason).drop("_fx", "_rest", "_fy", "_two")
+
+
+def classify_points(points: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """Add ``reason`` to points that are numbers already (``x, y``), as for parsed lines."""
+    return points.withColumn("reason", _point_reason(grid))
 
 
 def _fail_on(reason: Column, what: str) -> Column:

@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 
+from tessera.functions.text import shortest_float_text
 from tessera.operators import grid as G
-from tessera.plans.points import run_density_report
+from tessera.plans.points import density_report_from_files, run_density_report
 from tessera.sources import landing
+from tessera.sources.tables import new_run_dir
+from tessera.sources.textfiles import read_lines
 from tests.conftest import line_table
 
 # The 13-line point sample of the original job (two corners doubled).
@@ -45,9 +48,9 @@ def test_neighbor_reports_both_modes(spark):
 
     written = run_density_report(line_table(spark, SAMPLE), as_written=True)
     texts = {r.cell_id: r.neighbors_text for r in written.report.collect()}
-    # 32-bit scores reported as doubles: 1.6f is 1.600000023841858.
-    assert texts[249001] == "{248501:0.0};{248502:0.0};{249002:1.600000023841858}"
-    assert texts[249501] == "{249001:2.5};{249002:1.600000023841858};{249502:1.0}"
+    # The double of the 32-bit score is 1.600000023841858; its text is that of the float.
+    assert texts[249001] == "{248501:0.0};{248502:0.0};{249002:1.6}"
+    assert texts[249501] == "{249001:2.5};{249002:1.6};{249502:1.0}"
     assert sum(len(r.neighbors) for r in written.result.collect()) == 78
 
 
@@ -137,3 +140,36 @@ def test_isolated_cells_are_the_unscored_occupied(spark, data_dir):
     iso = P.isolated_cells(spark, data_dir).select("cell_id")
     assert occupied.join(scored, "cell_id", "left_anti").exceptAll(iso).count() == 0
     assert iso.join(scored, "cell_id").count() == 0
+
+
+def test_text_of_32_bit_scores(spark):
+    texts = ["1.6", "0.0", "0.001", "3.1E-4", "1.2345678E7", "9999999.0", "52152.0", "1.0E7", "0.33333334", "0.1"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("score", F.col("t").cast("float").cast("double"))
+    assert [r[0] for r in rows.select(shortest_float_text("score")).collect()] == texts
+
+
+def test_saved_report_as_written_is_read_back(spark):
+    out = new_run_dir(spark, "as_written")
+    run = run_density_report(line_table(spark, SAMPLE), out=out, as_written=True)
+    saved = {r.line for name in ("P2_B", "P2_C") for r in read_lines(spark, f"{run.path}/{name}").collect()}
+    assert "(249001,{248501:0.0};{248502:0.0};{249002:1.6})" in saved and not any("000002" in line for line in saved)
+
+
+def test_report_from_files_equals_the_report(spark):
+    source = new_run_dir(spark, "files") + "/a b 50%"
+    lines = line_table(spark, [*SAMPLE, "bad", "3,3\r"])
+    lines.select("line").repartition(3).write.text(source)
+    got = density_report_from_files(spark, source, new_run_dir(spark, "from_files")).collect()
+    top = run_density_report(lines).top.orderBy("rank").collect()
+    assert [(r.pos, r.line.split(",")[0]) for r in sorted((r for r in got if r.output == "P2_B"), key=lambda r: r.pos)] == [
+        (r["rank"], f"({r.cell_id}") for r in top
+    ]
+    assert {r.pos for r in got if r.output == "P2_C"} == {None}
+
+
+def test_points_that_are_numbers_give_the_same_report(spark):
+    points = landing.parse_points(line_table(spark, SAMPLE)).selectExpr("int(x) x", "int(y) y")
+    outside = spark.createDataFrame([(0, 5), (5, 10001)], "x int, y int")
+    run = run_density_report(landing.classify_points(points.union(outside)))
+    assert run.result.collect() == run_density_report(line_table(spark, SAMPLE)).result.collect()
+    assert run.line_counts["invalid_lines"] == 2
