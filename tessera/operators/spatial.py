@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from tessera.sources.tables import shared_dir
+from tessera.sources.tables import materialize, shared_dir
 from tessera.functions.text import bind_columns
 from tessera.operators.grid import STANDARD_GRID, Grid, expand_neighbors
 
@@ -84,6 +84,7 @@ def quadtree_cells(
         .groupBy("i", "j")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    leaves = materialize(leaves, "quadtree-leaves")  # read twice below; the domain bounds their number
     steps = F.array(*[F.lit(level) for level in range(levels + 1)])
     ancestors = leaves.select(
         "i", "j", "n", F.explode(steps).alias("level")
@@ -204,8 +205,8 @@ def _seed_centers(weighted: DataFrame, k: int, seed: int) -> list[tuple[float, f
     from pyspark.ml.feature import VectorAssembler
 
     n_points = weighted.count()
-    if n_points == 0:
-        return []
+    if n_points <= k:  # each point is its own center
+        return [(r.x, r.y) for r in weighted.orderBy("x", "y").collect()]
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(weighted)
     model = KMeans(k=min(k, n_points), seed=seed, weightCol="w", maxIter=50, tol=1e-6).fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]

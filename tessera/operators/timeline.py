@@ -38,19 +38,40 @@ def top_cells_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Each day's cell count against the same cell on the previous calendar day.
 
-    An equi-join of the daily counts to themselves shifted by one day; keys
-    are unique per side, so the join neither multiplies rows nor skews.
+    A cell's days are read in order, and the day before counts only if it is the calendar's.
     """
-    prev = daily.select(
-        F.date_add("day", 1).alias("day"), "cell_id", F.col("point_count").alias("prev_count")
+    w = Window.partitionBy("cell_id").orderBy("day")
+    adjacent = F.lag("day").over(w) == F.date_sub("day", 1)
+    prev = F.when(adjacent, F.lag("point_count").over(w)).otherwise(0).cast("long")
+    return daily.withColumn("prev_count", prev).select(
+        "day", "cell_id", "point_count", "prev_count", (F.col("point_count") - F.col("prev_count")).alias("change")
     )
-    return daily.join(prev, ["day", "cell_id"], "left").select(
-        "day",
-        "cell_id",
-        "point_count",
-        F.coalesce("prev_count", F.lit(0)).cast("long").alias("prev_count"),
-        (F.col("point_count") - F.coalesce("prev_count", F.lit(0))).cast("long").alias("change"),
+
+
+def delivery_sessions(deliveries: DataFrame, gap_hours: int = 1) -> DataFrame:
+    """When each feed was delivering: ``feed, session_start, session_end, files, lines, quiet_hours``.
+
+    ``deliveries`` has ``feed, file, batch_ts`` and their number of ``lines``.  One more than ``gap_hours`` after
+    the one before it, in order of batch_ts, starts a session; ``quiet_hours`` passed since the feed's last session.
+    """
+    micros = F.unix_micros("batch_ts")
+    in_order = Window.partitionBy("feed").orderBy("batch_ts")
+    # Equal instants never start more than one session, and come together in the running sum.
+    pause = F.coalesce(micros - F.lag(micros).over(in_order) > gap_hours * 3_600_000_000, F.lit(False))
+    session = F.sum(F.col("_pause").cast("int")).over(in_order)
+    sessions = (
+        deliveries.withColumn("_pause", pause).withColumn("_session", session)
+        .groupBy("feed", "_session")
+        .agg(
+            F.min("batch_ts").alias("session_start"),
+            F.max("batch_ts").alias("session_end"),
+            F.countDistinct("file").alias("files"),
+            F.sum("lines").alias("lines"),
+        )
     )
+    before = F.lag(F.unix_micros("session_end")).over(Window.partitionBy("feed").orderBy("_session"))
+    quiet = (F.unix_micros("session_start") - before) / 3_600_000_000
+    return sessions.select("feed", "session_start", "session_end", "files", "lines", quiet.alias("quiet_hours"))
 
 
 def drop_late_rows(

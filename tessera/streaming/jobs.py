@@ -17,9 +17,10 @@ from tessera.functions.time import utc_hour
 from tessera.operators import grid as G
 from tessera.operators import transactions as T
 from tessera.operators import words as W
-from tessera.operators.timeline import drop_late_rows
+from tessera.operators.quality import feed_of
+from tessera.operators.timeline import delivery_sessions, drop_late_rows
 from tessera.plans.ingest import store_transactions
-from tessera.plans.store import CommitLog, replace_rows, write_folder
+from tessera.plans.store import CommitLog, bucket_of, replace_rows, write_folder
 from tessera.sources import landing
 from tessera.sources.tables import materialize
 
@@ -32,6 +33,10 @@ CELL_COUNT_SCHEMA = "cell_id bigint, point_count bigint"
 TOP_SCHEMA = "rank int, cell_id bigint, score double"
 WORD_SCHEMA = "word string, count bigint"
 WINDOW_SCHEMA = "window_start timestamp, cell_id bigint, point_count bigint"
+DELIVERY_SCHEMA = "feed string, file string, batch_ts timestamp, lines bigint"
+SESSION_SCHEMA = (
+    "feed string, session_start timestamp, session_end timestamp, files bigint, lines bigint, quiet_hours double"
+)
 HOUR_MICROS = 3_600_000_000
 CUSTOMER_SCHEMA = "cust_id string, base_count bigint, high_count bigint"
 
@@ -199,3 +204,34 @@ def stream_windowed_cell_counts(lines: DataFrame, root: str, delay_hours: int =
 def windowed_counts(log: CommitLog) -> DataFrame:
     """All windows' counts: the final ones, and the open ones as they stand."""
     return log.read("final", WINDOW_SCHEMA).unionByName(log.read("open", WINDOW_SCHEMA, latest_only=True))
+
+
+def stream_feed_sessions(lines: DataFrame, root: str) -> CommitLog:
+    """Keep every feed's sessions current as its files land.
+
+    Lines are reduced to one row per file and batch time, whose numbers are stored by feed.
+    A batch works out the sessions of the feeds it touches again, since a late file can join two.
+    :func:`feed_sessions` reads them.
+    """
+
+    def handle(batch: DataFrame, log: CommitLog) -> dict:
+        landed = batch.where("batch_ts IS NOT NULL").groupBy(feed_of().alias("feed"), "file", "batch_ts").agg(
+            F.count(F.lit(1)).alias("lines")
+        )
+
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy("feed", "file", "batch_ts").agg(F.sum("lines").alias("lines"))
+
+        folders = log.upsert("deliveries", DELIVERY_SCHEMA, landed, "feed", add)
+        if folders:
+            path = folders["deliveries"]
+            touched = log.spark.read.schema(DELIVERY_SCHEMA).parquet(*[f"{path}/bucket={b}" for b in log.buckets_in(path)])
+            sessions = delivery_sessions(touched).withColumn("bucket", bucket_of("feed"))
+            folders["sessions"] = write_folder(sessions.repartition("bucket"), log.new_folder("sessions"), "bucket")
+        return folders
+
+    return _run(lines, root, "append", handle)
+
+
+def feed_sessions(log: CommitLog) -> DataFrame:
+    return log.read_buckets("sessions", SESSION_SCHEMA)

@@ -62,3 +62,8 @@ def test_layout_grid_one_matches_standard(spark, data_dir):
     cov = {r.grid_id: r for r in P.grid_coverage(spark, data_dir).collect()}
     assert cov[1].n_cells == 250000 and cov[1].points_out == 0
     assert G.Grid(1, 9995, 11, 10000, 30).n_cells == cov[7].n_cells
+
+
+def test_kmeans_with_fewer_points_than_centers(spark):
+    points = spark.createDataFrame([(5.0, 5.0)] * 3, "x double, y double")
+    assert [tuple(r) for r in S.kmeans(points, k=12).collect()] == [(0, 5.0, 5.0, 3, 0.0)]

@@ -13,7 +13,9 @@ from tessera.sources.tables import new_run_dir
 from tessera.streaming.jobs import (
     POINT_LINES_SCHEMA,
     WINDOW_SCHEMA,
+    feed_sessions,
     line_stream,
+    stream_feed_sessions,
     stream_windowed_cell_counts,
     windowed_counts,
 )
@@ -112,3 +114,28 @@ def test_streamed_windows_equal_the_batch_rule_across_a_restart(spark):
     assert sorted(got) == sorted(tuple(r) for r in expected.collect())
     final = log.read("final", WINDOW_SCHEMA).collect()
     assert final and len({(r.window_start, r.cell_id) for r in final}) == len(final) < len(got)
+
+
+def test_streamed_sessions_equal_brute_force_and_a_late_file_joins_two(spark):
+    source, root = new_run_dir(spark, "session_source"), new_run_dir(spark, "session_stream")
+    start = dt.datetime(2026, 11, 1)
+    minutes = {"a": [0, 50, 60, 200, 260, 500], "b": [0, 61]}
+    files = [(f"x/{feed}-{m}.txt", start + dt.timedelta(minutes=m)) for feed, own in minutes.items() for m in own]
+    late = [("x/a-late.txt", start + dt.timedelta(minutes=120)), ("x/a-late.txt", start + dt.timedelta(minutes=145)), ("x/a-0.txt", None)]
+    schema = line_table(spark, ["x"]).schema
+    seen = []
+    for part in (files, late):
+        seen += part
+        rows = [(i, f, i, "", at, start) for i, (f, at) in enumerate(part * 2)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        log = stream_feed_sessions(line_stream(spark, source, POINT_LINES_SCHEMA), root)
+        expected = set()
+        for feed in "ab":
+            own, end = sorted((at, f) for f, at in seen if at and f.startswith(f"x/{feed}-")), None
+            while own:
+                n = next((i for i in range(1, len(own)) if own[i][0] - own[i - 1][0] > dt.timedelta(hours=1)), len(own))
+                quiet = end and (own[0][0] - end).total_seconds() / 3600
+                end = own[n - 1][0]
+                expected.add((feed, own[0][0], end, len({f for _, f in own[:n]}), 2 * n, quiet))
+                own = own[n:]
+        assert {tuple(r) for r in feed_sessions(log).collect()} == expected
