@@ -84,7 +84,7 @@ def _inverse_powers(n: int) -> np.ndarray:
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["run", "doc", "text_key", "start", "end"]
+    names = ["run", "doc", "text_key", "span"]
     for batch in text_slices(batches, "text"):
         found = [text_runs(sentences(text or "")) for text in batch["text"].to_pylist()]
         if not found:
@@ -93,7 +93,7 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
         ids = [np.repeat(batch[c].to_numpy(), each) for c in ("doc", "text_key")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(run), *map(pa.array, ids), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names
+            [pa.array(run), *map(pa.array, ids), pa.array(start << 32 | end)], names  # both in one number: less to shuffle
         )
 
 
@@ -138,11 +138,11 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     )
     spans = materialize(
         keyed.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
-            _spans, "run long, doc long, text_key long, start int, end int"
+            _spans, "run long, doc long, text_key long, span long"
         ),
         "text-runs",
     )
-    place = F.struct("doc", "text_key", "start")
+    place = F.struct("doc", "text_key", "span")
     # Written first, so that Spark knows its size: it is broadcast if small, and the task of a
     # run with very many places is split otherwise, which an aggregation in the same stage prevents.
     first = materialize(
@@ -151,8 +151,11 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     )
     # A run may overlap its own first place, as in a row of equal words, which keeps all its words.
     same_text = (F.col("doc") == F.col("first.doc")) & (F.col("text_key") == F.col("first.text_key"))
-    kept_until = F.when(same_text, F.col("first.start") + F.col("end") - F.col("start"))
-    repeats = spans.join(first, "run").withColumn("start", F.greatest("start", kept_until)).filter("start < end")
+    start, end = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(0xFFFFFFFF).cast("int")
+    kept_until = F.when(same_text, F.col("first.span").bitwiseAND(0xFFFFFFFF).cast("int"))
+    repeats = spans.join(first, "run").select(
+        "doc", "text_key", F.greatest(start, kept_until).alias("start"), end.alias("end")
+    ).filter("start < end")
     # Each word starts one run at most, so a document's spans grow with its own length only.
     by_document = repeats.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
         F.collect_set(F.struct("start", "end")).alias("_spans")
