@@ -11,6 +11,7 @@ grown input, and ends with the table one uninterrupted run would give:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,12 @@ def store_lines(classified: DataFrame, log: CommitLog, columns: tuple[str, ...])
 
 def loaded_points(log: CommitLog) -> DataFrame:
     """The typed points stored so far."""
-    return log.read("lines", POINT_SCHEMA).where("accepted").select(*POINT_COLUMNS)
+    return _counted_lines(log, POINT_SCHEMA).where("accepted").select(*POINT_COLUMNS)
+
+
+def _counted_lines(log: CommitLog, schema: str) -> DataFrame:
+    """Stored lines, but for re-deliveries whose original landed after they were stored."""
+    return without_redeliveries(log.read("lines", schema), log.read("files", "file string"))
 
 
 def loaded_transactions(log: CommitLog) -> DataFrame:
@@ -80,7 +86,7 @@ def loaded_transactions(log: CommitLog) -> DataFrame:
 def quarantined(log: CommitLog) -> DataFrame:
     """The rejected lines stored so far, with their reasons."""
     schema = "line_id bigint, file string, line_no int, line string, reason string, accepted boolean"
-    return log.read("lines", schema).where("NOT accepted").select(*QUARANTINE_COLUMNS)
+    return _counted_lines(log, schema).where("NOT accepted").select(*QUARANTINE_COLUMNS)
 
 
 def run_ingest_points(lines: DataFrame, root: str, grid: G.Grid = G.STANDARD_GRID) -> CommitLog:
@@ -88,18 +94,24 @@ def run_ingest_points(lines: DataFrame, root: str, grid: G.Grid = G.STANDARD_GRI
 
     Lines already committed (loaded or quarantined) are skipped by
     ``line_id``.  A '.retry' file is skipped when its original is among
-    ``lines`` or was stored by an earlier run.
+    ``lines`` or landed in an earlier run.  If the original lands in a later
+    run, its lines take the place of the re-delivery's.
     """
     log = CommitLog(lines.sparkSession, root)
-    stored = log.read("lines", POINT_SCHEMA)
-    known = lines.select("file").unionByName(stored.select("file"))
-    fresh = without_redeliveries(lines.join(stored.select("line_id"), "line_id", "left_anti"), known)
+    stored = log.read("lines", POINT_SCHEMA).select("line_id")
+    log.commit(store_points(lines.join(stored, "line_id", "left_anti"), lines.select("file"), log, grid))
+    return log
+
+
+def store_points(fresh: DataFrame, landed: DataFrame, log: CommitLog, grid: G.Grid = G.STANDARD_GRID) -> dict[str, str]:
+    """Write new point lines once, and the names of all ``landed`` files; returns the folders to commit."""
+    files = write_folder(landed.distinct(), log.new_folder("files"))
+    known = log.spark.read.parquet(files).unionByName(log.read("files", "file string"))
     cell = G.bin_columns(
         F.col("x"), F.col("y"), grid.x_min, grid.x_max, grid.y_min, grid.y_max, grid.cell_size, grid.n_cols
     )["cell_id"]
-    classified = landing.classify_point_lines(fresh, grid).withColumn("cell_id", cell)
-    log.commit(store_lines(classified, log, POINT_COLUMNS))
-    return log
+    classified = landing.classify_point_lines(without_redeliveries(fresh, known), grid).withColumn("cell_id", cell)
+    return store_lines(classified, log, POINT_COLUMNS) | {"files": files}
 
 
 def ingest_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +171,19 @@ def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return current_transactions(log)
 
 
+def new_days(dated: DataFrame, log: CommitLog, through: dt.date | None = None) -> list[dt.date]:
+    """The landing days (``day``) that the table lacks, up to ``through``, in order."""
+    done = log.keys()
+    # One row per landing day reaches the driver.
+    landed = sorted(r.day for r in dated.select("day").distinct().collect() if r.day)
+    return [d for d in landed if str(d) not in done and (through is None or d <= through)]
+
+
+def day_counts(items: DataFrame, key: str, count: str) -> DataFrame:
+    """What some days add to a merged table: ``key, count, last_day`` from one row per item with its ``day``."""
+    return items.groupBy(key).agg(F.count(F.lit(1)).alias(count), F.max("day").alias("last_day"))
+
+
 def run_day_merges(
     lines: DataFrame, root: str, items: Callable[[DataFrame], DataFrame], key: str, count: str
 ) -> CommitLog:
@@ -173,14 +198,10 @@ def run_day_merges(
     """
     log = CommitLog(lines.sparkSession, root)
     dated = lines.withColumn("day", utc_day("arrived_at"))
-    merged = log.keys()
-    # One row per landing day reaches the driver.
-    days = [r.day for r in dated.select("day").distinct().collect() if r.day and str(r.day) not in merged]
+    days = new_days(dated, log)
     if days:
-        added = items(dated.where(F.col("day").isin(days))).groupBy(key).agg(
-            F.count(F.lit(1)).alias(count), F.max("day").alias("last_day")
-        )
-        log.commit({"added": write_folder(added, log.new_folder("added"))}, keys=sorted(map(str, days)))
+        added = day_counts(items(dated.where(F.col("day").isin(days))), key, count)
+        log.commit({"added": write_folder(added, log.new_folder("added"))}, keys=map(str, days))
     return log
 
 

@@ -51,6 +51,17 @@ def test_retry_of_a_stored_file_is_skipped_when_only_new_lines_are_passed(spark)
     assert [r.line_id for r in I.loaded_points(log).collect()] == [1]
 
 
+def test_an_original_that_lands_late_takes_the_place_of_its_retry(spark):
+    root = new_run_dir(spark, "test_late_original")
+    retry = line_table(spark, ["1,1", "bad"], start_id=1, file="p/a.txt.retry")
+    log = I.run_ingest_points(retry, root)
+    assert [r.line_id for r in I.loaded_points(log).collect()] == [1]
+    original = line_table(spark, ["1,1", "bad"], start_id=11, file="p/a.txt")
+    log = I.run_ingest_points(retry.unionByName(original), root)
+    assert [r.line_id for r in I.loaded_points(log).collect()] == [11]
+    assert [r.line_id for r in I.quarantined(log).collect()] == [12]
+
+
 def test_ingest_after_a_stop_before_the_commit(spark, monkeypatch):
     lines = line_table(spark, ["7,C,100,1,x", "8,D,5,1,z", "short"])
     root = new_run_dir(spark, "test_stop")
