@@ -23,7 +23,8 @@ from tessera.llm.storage import materialize
 
 BITS = 512
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192  # a vector is sent once per block of queries, so these are large
+QUERIES_AT_ONCE = 512
 
 
 def nearest(
@@ -68,8 +69,8 @@ def nearest(
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "_pair"):
             asks = group["asks"].to_numpy()
-            found = _search(group.filter(pa.array(~asks)), group.filter(pa.array(asks)), dims, bits, k)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+            for found in _search(group.filter(pa.array(~asks)), group.filter(pa.array(asks)), dims, bits, k):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     together = meet(index, blocks, query_blocks, False).union(
         meet(index.filter("asks"), query_blocks, blocks, True)
@@ -83,24 +84,28 @@ def nearest(
     )
 
 
-def _search(rows: pa.Table, queries: pa.Table, dims: int, bits: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _search(
+    rows: pa.Table, queries: pa.Table, dims: int, bits: int, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, found ids and scores, for some queries at a time."""
     ids, asking = rows["id"].to_numpy(), queries["id"].to_numpy()
-    none = np.empty(0, np.int64)
     if not len(ids) or not len(asking):
-        return asking[:0], ids[:0], none.astype(np.float64)
+        return
     vectors, wanted = matrix(rows["vector"], dims), matrix(queries["vector"], dims)
     codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    cosine, error = estimate(codes, rows["factor"].to_numpy().astype(np.float32), unit(wanted)[0], bits)
-    lengths = rows["length"].to_numpy().astype(np.float32)
-    # Estimates are in units of the query's length, which doesn't change its order.
-    inner, spread = cosine * lengths[:, None], error * lengths
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for j, query in enumerate(asking):
-        other = ids != query
-        lower = (inner[:, j] - spread)[other]
-        least = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
-        near = np.flatnonzero(other & (inner[:, j] + spread >= least))
-        exact = vectors[near] @ wanted[j]
-        best = np.lexsort((ids[near], -exact))[:k]
-        out.append((np.full(len(best), query), ids[near[best]], exact[best]))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+    factors, lengths = (rows[c].to_numpy().astype(np.float32) for c in ("factor", "length"))
+    for start in range(0, len(asking), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        cosine, error = estimate(codes, factors, unit(wanted[some])[0], bits)
+        # Estimates are in units of the query's length, which doesn't change its order.
+        inner, spread = (cosine * lengths[:, None]).T, error * lengths
+        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for query, vector, estimated in zip(asking[some], wanted[some], inner, strict=True):
+            other = ids != query
+            lower = (estimated - spread)[other]
+            least = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
+            near = np.flatnonzero(other & (estimated + spread >= least))
+            exact = vectors[near] @ vector
+            best = np.lexsort((ids[near], -exact))[:k]
+            out.append((np.full(len(best), query), ids[near[best]], exact[best]))
+        yield tuple(np.concatenate(x) for x in zip(*out, strict=True))
