@@ -57,14 +57,12 @@ def duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     bits = -(-max(width * number, dims) // 64) * 64
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.uint64(1) << np.arange(width, dtype=np.uint64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             codes, factors = encode(unit(matrix(batch["embedding"], dims))[0], bits)
-            signs = np.unpackbits(codes, axis=1, count=width * number).reshape(-1, number, width)
             salt = mix(batch["salt"].to_numpy().view(np.uint64)[:, None] + np.arange(number, dtype=np.uint64))
-            keys = mix((signs * place).sum(axis=2, dtype=np.uint64) ^ salt).view(np.int64)
+            keys = mix(_band_bits(codes, width, number) ^ salt).view(np.int64)
             new = [pa.array(list(keys)), pa.array(map(bytes, codes), pa.binary()), pa.array(factors.astype(np.float64))]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["copies"], batch["embedding"], *new],
@@ -82,12 +80,12 @@ def duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "_pair"):
-            ids, links, lowest = _compare(group, dims, bits, cosine)
+            ids, links, lowest = _compare(group, dims, bits, width, cosine)
             if len(ids):
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(lowest)], ["id", "links", "to"])
 
     found = materialize(
-        met.join(index, "id").repartition("_pair").sortWithinPartitions("_pair")
+        met.join(index.drop("keys"), "id").repartition("_pair").sortWithinPartitions("_pair")
         .mapInArrow(compared, "id long, links long, to long"),
         "vector-links",
     )
@@ -110,7 +108,14 @@ def duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     )
 
 
-def _compare(group: pa.Table, dims: int, bits: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _band_bits(codes: np.ndarray, width: int, number: int) -> np.ndarray:
+    """The bits of the first ``number`` bands of each code, one whole number per band."""
+    place = np.uint64(1) << np.arange(width, dtype=np.uint64)
+    signs = np.unpackbits(codes, axis=1, count=width * number).reshape(len(codes), number, width)
+    return (signs * place).sum(axis=2, dtype=np.uint64)
+
+
+def _compare(group: pa.Table, dims: int, bits: int, width: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links of each vector of two blocks in one band, and the smallest id of its component there."""
     side, ids = group["_side"].to_numpy(), group["id"].to_numpy()
     units = unit(matrix(group["embedding"], dims))[0]
@@ -120,14 +125,14 @@ def _compare(group: pa.Table, dims: int, bits: int, cosine: float) -> tuple[np.n
     near |= near.T  # a pair is computed if either of its two bounds allows it
     near &= (side[:, None] != side[None, :]) | (side == 2)
     np.fill_diagonal(near, False)
-    # A pair that also meets in an earlier band is counted there.
-    keys = np.array(group["keys"].to_pylist(), dtype=np.int64)
-    for band in range(group["band"][0].as_py()):
-        near &= keys[:, None, band] != keys[None, :, band]
+    earlier = _band_bits(codes, width, group["band"][0].as_py())
     a, b = np.nonzero(np.triu(near))
     linked = np.zeros_like(near)
     for start in range(0, len(a), 100_000):
         i, j = a[start : start + 100_000], b[start : start + 100_000]
+        # A pair that also meets in an earlier band is counted there.
+        new = ~(earlier[i] == earlier[j]).any(axis=1)
+        i, j = i[new], j[new]
         linked[i, j] = np.einsum("ij,ij->i", units[i], units[j]) >= cosine
     linked |= linked.T
     some = linked.any(axis=1)
