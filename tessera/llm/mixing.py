@@ -104,9 +104,15 @@ def _drawn(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),  # never null, for joins
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("_tie"),
     ).withColumn(
-        "_part", F.floor(F.log2(F.col("size") + 1) * SIZE_STEPS) * SPREAD + F.pmod("_tie", F.lit(SPREAD))
+        "_part",
+        # Never null, and known to be so: the join of parts then doesn't work it out again for a filter.
+        F.coalesce(F.floor(F.log2(F.col("size") + 1) * SIZE_STEPS) * SPREAD + F.pmod("_tie", F.lit(SPREAD)), F.lit(0)),
+    )
+    # Words are counted here, and once more where the whole documents are read.
+    sizes = materialize(sized.select("_source", "size", "_tie", "_part"), "document-sizes")
+    totals = sizes.groupBy("_source").agg(F.sum("size").alias("source_size")).withColumn(
+        "source", F.when(F.col("_source") != "", F.substr("_source", F.lit(2)))  # null again where it was
     )
-    totals = sized.groupBy("_source").agg(F.first("_row.source").alias("source"), F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumn(
         "_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     )
@@ -114,17 +120,21 @@ def _drawn(
     # One row per source goes to all documents, so that no task gets a whole source.
     spread = F.broadcast if targets.count() <= MOST_BROADCAST else lambda rows: rows
     # Equal ties are repeated rows, which are interchangeable.
-    placed = add_rank(sized, ["_source"], "_part", ["size", "_tie"], "_place").join(spread(targets), "_source")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        ranked = add_rank(rows, ["_source"], "_part", ["size", "_tie"], "_place", counted=sizes)
+        return ranked.join(spread(targets), "_source")
+
     drawn = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     offsets = [drawn + i / OFFSETS for i in range(OFFSETS)]
-    misses = placed.groupBy("_source").agg(
+    misses = placed(sizes).groupBy("_source").agg(
         *[F.abs(F.sum(F.col("size") * _copies(o)) - F.first("target")).alias(f"_{i}") for i, o in enumerate(offsets)]
     )
     nearest = F.array_min(
         F.array(*[F.struct(F.col(f"_{i}").alias("miss"), o.alias("offset")) for i, o in enumerate(offsets)])
     )["offset"]
     chosen = misses.select("_source", nearest.alias("_offset"))
-    return placed.join(spread(chosen), "_source").withColumn("copies", _copies(F.col("_offset")))
+    return placed(sized).join(spread(chosen), "_source").withColumn("copies", _copies(F.col("_offset")))
 
 
 def _copies(offset: Column) -> Column:
