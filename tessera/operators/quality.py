@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import trim_control
-from tessera.sources.tables import materialize
+from tessera.sources.tables import deal, materialize
 
 HOUR_MICROS = 3_600_000_000
 
@@ -38,15 +38,25 @@ def late_files(lines: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
 def file_audit(lines: DataFrame, source: str) -> DataFrame:
     """Per file: rows, distinct ids, highest line number, missing and repeated lines.
 
-    Capture copies are merged by a first grouping on (file, line_id,
-    line_no), so the per-file distinct counts run over reduced rows.
+    Line numbers are dense, so those present are kept as bits, 64 in a row.  Ids can be
+    any numbers; they are counted in parts of bounded size.
     """
-    per_line = lines.groupBy("file", "line_id", "line_no").agg(F.count(F.lit(1)).alias("c"))
-    per_file = per_line.groupBy("file").agg(
-        F.sum("c").alias("rows"),
-        F.countDistinct("line_id").alias("distinct_ids"),
-        F.max("line_no").alias("max_line_no"),
-        F.countDistinct(F.when(F.col("line_no") >= 1, F.col("line_no"))).alias("present"),
+    numbers = (
+        lines.groupBy("file", F.expr("line_no >> 6").alias("_block"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("line_no").alias("max_line_no"),
+            F.expr("bit_count(bit_or(IF(line_no >= 1, 1L << (line_no & 63), 0L)))").alias("present"),
+        )
+        .select("file", "rows", F.lit(0).cast("long").alias("distinct_ids"), "max_line_no", "present")
+    )
+    ids = (
+        deal(lines.select("file", "line_id"), lines.count(), "file", "line_id")
+        .groupBy("file").agg(F.countDistinct("line_id").alias("distinct_ids"))
+        .select("file", F.lit(0).alias("rows"), "distinct_ids", F.lit(None).alias("max_line_no"), F.lit(0).alias("present"))
+    )
+    per_file = numbers.unionByName(ids).groupBy("file").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "distinct_ids", "present")], F.max("max_line_no").alias("max_line_no")
     )
     return per_file.select(
         F.lit(source).alias("source"),

@@ -7,12 +7,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_PART = 250_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in parts whose number grows with ``rows``, about those of ``df``.
+
+    Grouping by the keys, or by more than them, then needs no other shuffle, and a task
+    holds a bounded number of groups.  Without it, a task groups all that it scans first, and
+    well compressed files make that many millions of rows.
+    """
+    return df.repartition(1 + rows // ROWS_PER_PART, *keys)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session.
 
