@@ -11,11 +11,18 @@ from tessera.sources.tables import deal, materialize
 HOUR_MICROS = 3_600_000_000
 
 
-def duplicate_points(points: DataFrame) -> DataFrame:
-    """Coordinate pairs given by two or more lines, with their distinct files."""
+def duplicate_points(points: DataFrame, rows: int) -> DataFrame:
+    """Coordinate pairs given by two or more lines, with their distinct files.
+
+    ``rows`` is about the number of points, or more.  They are counted per file first, so a
+    pair that very many lines give reaches one task as a row per file.
+    """
+    per_file = deal(points.select("x", "y", "file"), rows, "x", "y", "file").groupBy("x", "y", "file").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
     return (
-        points.groupBy("x", "y")
-        .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("file").alias("files"))
+        deal(per_file, rows, "x", "y").groupBy("x", "y")
+        .agg(F.sum("lines").alias("lines"), F.count("file").alias("files"))
         .where(F.col("lines") >= 2)
     )
 

@@ -87,7 +87,8 @@ def hot_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_points(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_points(landing.parse_points(point_lines(spark, folder), keep=("file",)))
+    lines = point_lines(spark, folder)
+    return quality.duplicate_points(landing.parse_points(lines, keep=("file",)), lines.count())
 
 
 def late_point_files(spark: SparkSession, folder: str) -> DataFrame:
