@@ -60,12 +60,19 @@ def without_redeliveries(lines: DataFrame, known_files: DataFrame) -> DataFrame:
 def store_lines(classified: DataFrame, log: CommitLog, columns: tuple[str, ...]) -> dict[str, str]:
     """Write classified lines once, accepted and rejected ones in folders of their own.
 
-    Only rejected lines keep their text.  Returns the folders to commit.
+    Only rejected lines keep their text.  Returns the folders to commit.  A task has both its
+    files open at once; otherwise Spark would first sort all lines that a task reads.
     """
     rows = classified.withColumns(
         {"line": F.when(F.col("reason").isNotNull(), F.col("line")), "accepted": F.col("reason").isNull()}
     ).select(*dict.fromkeys(QUARANTINE_COLUMNS + columns), "accepted")
-    return {"lines": write_folder(rows, log.new_folder("lines"), "accepted")}
+    conf, open_files = classified.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, "2")
+    try:
+        return {"lines": write_folder(rows, log.new_folder("lines"), "accepted")}
+    finally:
+        conf.set(open_files, before)
 
 
 def loaded_points(log: CommitLog) -> DataFrame:

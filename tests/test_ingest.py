@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tessera.plans import ingest as I
-from tessera.plans.store import CommitLog
+from tessera.plans.store import CommitLog, write_folder
 from tessera.sources.tables import new_run_dir
 from tessera.streaming.jobs import TRANS_LINES_SCHEMA, line_stream, stream_ingest_transactions
 from tests.conftest import line_table
@@ -129,3 +129,18 @@ def test_a_small_batch_rewrites_only_its_buckets(spark):
     assert len(first) > 20 and len(second) == 1
     table = {r.trans_id: r.total for r in I.current_transactions(log).collect()}
     assert len(table) == 200 and table["7"] == 999 and table["8"] == 8
+
+
+def test_accepted_and_rejected_lines_are_written_side_by_side(spark, monkeypatch):
+    """With a file open for each, Spark needn't sort all lines of a task first."""
+    name, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(name)
+
+    def write(df, path, *partition_by):
+        open_files.append((partition_by, df.sparkSession.conf.get(name)))
+        return write_folder(df, path, *partition_by)
+
+    monkeypatch.setattr(I, "write_folder", write)
+    log = I.run_ingest_points(line_table(spark, ["1,1", "bad"]), new_run_dir(spark, "test_side_by_side"))
+    assert (("accepted",), "2") in open_files and spark.conf.get(name) == before
+    assert (I.loaded_points(log).count(), I.quarantined(log).count()) == (1, 1)
