@@ -17,7 +17,6 @@ from tessera.functions.time import utc_day
 from tessera.operators import words as W
 from tessera.plans import ingest
 from tessera.plans.store import CommitLog, write_folder
-from tessera.sources import landing
 from tessera.sources.tables import new_run_dir, read_table
 
 SOURCES = ("point_lines", "trans_lines", "text_lines")
@@ -40,7 +39,7 @@ def run_daily_load(tables: dict[str, DataFrame], root: str, through: dt.date | N
         return ingest.store_points(new, points.select("file"), log)
 
     def store_transactions(new: DataFrame, log: CommitLog) -> dict[str, str]:
-        return ingest.store_transactions(landing.classify_transaction_lines(landing.distinct_lines(new)), log)
+        return ingest.store_transactions(ingest.classified_once(new, new.count()), log)
 
     def store_words(new: DataFrame, log: CommitLog) -> dict[str, str]:
         added = ingest.day_counts(W.tokenize(new, keep=("day",)), "word", "count")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_day
 from tessera.operators import grid as G
 from tessera.operators import words as W
-from tessera.plans.store import CommitLog, write_folder
+from tessera.plans.store import CommitLog, bucket_of, write_folder
 from tessera.sources import landing
-from tessera.sources.tables import new_run_dir, read_table
+from tessera.sources.tables import ROWS_PER_PART, deal, new_run_dir, read_table
 
 POINT_COLUMNS = ("line_id", "file", "line_no", "x", "y", "cell_id", "batch_ts", "arrived_at")
 TRANSACTION_COLUMNS = (
@@ -44,6 +44,7 @@ TABLE_SCHEMA = (
 CELL_DELTA_SCHEMA = "cell_id bigint, point_count bigint, last_day date"
 WORD_DELTA_SCHEMA = "word string, count bigint, last_day date"
 RETRY_SUFFIX = ".retry"
+WHOLE_TABLE = "whole_transactions"
 
 
 def without_redeliveries(lines: DataFrame, known_files: DataFrame) -> DataFrame:
@@ -134,42 +135,70 @@ def run_ingest_transactions(lines: DataFrame, root: str) -> CommitLog:
     """
     log = CommitLog(lines.sparkSession, root)
     stored = log.read("lines", TRANSACTION_SCHEMA).select("line_id")
-    fresh = landing.distinct_lines(lines.join(stored, "line_id", "left_anti"))
-    log.commit(store_transactions(landing.classify_transaction_lines(fresh), log))
+    log.commit(store_transactions(classified_once(lines.join(stored, "line_id", "left_anti"), lines.count()), log))
     return log
 
 
+def classified_once(lines: DataFrame, rows: int) -> DataFrame:
+    """Classified transaction lines without capture copies; ``rows`` is about the number of lines, or more."""
+    return landing.classify_transaction_lines(landing.distinct_lines(deal(lines, rows, "line_id")))
+
+
 def store_transactions(classified: DataFrame, log: CommitLog) -> dict[str, str]:
-    """Write classified lines once, then the buckets of transactions that they change."""
+    """Write classified lines once, then the transactions that they change.
+
+    Changed transactions are stored beside the table.  Once they are as many as its rows, the
+    table is written whole again, so the rows written in all stay in proportion to the lines.
+    """
     folders = store_lines(classified, log, TRANSACTION_COLUMNS)
     written = log.spark.read.schema(TRANSACTION_SCHEMA).option("basePath", folders["lines"]).parquet(folders["lines"])
-    new = latest_transactions(written.where("accepted"), keep=("file", "line_no"))
+    new = written.where("accepted").select(*TRANSACTION_COLUMNS)
+    n_new = new.count()
+    if not n_new:
+        return folders
+    stored = _transaction_versions(log)
+    last_whole = [c["folders"][WHOLE_TABLE] for c in log.commits() if WHOLE_TABLE in c["folders"]][-1:]
+    n_stored, n_whole = stored.count(), log.spark.read.parquet(*last_whole).count() if last_whole else 0
+    whole = n_new + n_stored - n_whole >= n_whole
+    rows, n_rows = (stored.unionByName(new), n_stored + n_new) if whole else (new, n_new)
+    table = write_folder(_latest_in_order(rows, n_rows), log.new_folder("transactions"), "bucket")
+    return folders | {"transactions": table} | ({WHOLE_TABLE: table} if whole else {})
+
+
+def _transaction_versions(log: CommitLog) -> DataFrame:
+    """The table as last written whole, and all transactions changed since."""
+    return log.read("transactions", TABLE_SCHEMA, since=WHOLE_TABLE)
 
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return latest_transactions(stored.unionByName(updates), keep=("file", "line_no"))
 
-    return folders | log.upsert("transactions", TABLE_SCHEMA, new, "trans_id", merge)
+def _latest_in_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The latest row per ``trans_id``, by bucket, worked out in even parts of bounded size."""
+    dealt = rows.withColumn("bucket", bucket_of("trans_id")).repartitionByRange(1 + n_rows // ROWS_PER_PART, "bucket", "trans_id")
+    return latest_transactions(dealt, keep=("file", "line_no"), within=("bucket",))
 
 
 def current_transactions(log: CommitLog) -> DataFrame:
     """The stored table: one row per ``trans_id``."""
-    return log.read_buckets("transactions", TABLE_SCHEMA).drop("file", "line_no")
+    versions = _transaction_versions(log)
+    written = [c["folders"] for c in log.commits() if "transactions" in c["folders"]]
+    if written and WHOLE_TABLE not in written[-1]:
+        versions = _latest_in_order(versions, versions.count())
+    return versions.drop("bucket", "file", "line_no")
 
 
-def latest_transactions(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest_transactions(accepted: DataFrame, keep: tuple[str, ...] = (), within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``trans_id``: the line that arrived last wins.
 
     Arrival order is ``arrived_at``, then file path, then line number; a
     ``max_by`` inside one grouped aggregation picks the winner, with partial
-    aggregation before the shuffle.
+    aggregation before the shuffle.  ``within`` are columns that follow from ``trans_id``.
     """
     order = F.struct("arrived_at", "file", "line_no", "line_id")
-    win = accepted.groupBy("trans_id").agg(
+    win = accepted.groupBy(*within, "trans_id").agg(
         F.max_by(
             F.struct("cust_id", "total", "num_items", "description", "line_id", "arrived_at", *keep), order
         ).alias("w")
     )
-    return win.select("trans_id", "w.*")
+    return win.select(*within, "trans_id", "w.*")
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:

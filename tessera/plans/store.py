@@ -81,9 +81,14 @@ class CommitLog:
     def keys(self) -> set[str]:
         return {key for c in self.commits() for key in c["keys"]}
 
-    def read(self, kind: str, schema: str, latest_only: bool = False) -> DataFrame:
-        """The committed folders of ``kind`` as one DataFrame (empty if none)."""
-        folders = [c["folders"][kind] for c in self.commits() if kind in c["folders"]]
+    def read(self, kind: str, schema: str, latest_only: bool = False, since: str | None = None) -> DataFrame:
+        """The committed folders of ``kind`` as one DataFrame (empty if none).
+
+        ``since`` leaves out what was committed before the last folder of that other kind.
+        """
+        commits = self.commits()
+        start = max((i for i, c in enumerate(commits) if since in c["folders"]), default=0)
+        folders = [c["folders"][kind] for c in commits[start:] if kind in c["folders"]]
         if latest_only:
             folders = folders[-1:]
         if not folders:

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.plans import ingest as I
 from tessera.plans.store import CommitLog, write_folder
-from tessera.sources.tables import new_run_dir
+from tessera.sources.tables import ROWS_PER_PART, new_run_dir
 from tessera.streaming.jobs import TRANS_LINES_SCHEMA, line_stream, stream_ingest_transactions
 from tests.conftest import line_table
 
@@ -144,3 +144,9 @@ def test_accepted_and_rejected_lines_are_written_side_by_side(spark, monkeypatch
     log = I.run_ingest_points(line_table(spark, ["1,1", "bad"]), new_run_dir(spark, "test_side_by_side"))
     assert (("accepted",), "2") in open_files and spark.conf.get(name) == before
     assert (I.loaded_points(log).count(), I.quarantined(log).count()) == (1, 1)
+
+
+def test_new_transaction_lines_are_dealt_into_more_parts_the_more_there_are(spark):
+    lines = line_table(spark, ["7,C,100,1,x"])
+    once = I.classified_once(lines.unionByName(lines), 3 * ROWS_PER_PART)
+    assert once.count() == 1 and once.rdd.getNumPartitions() == 4
