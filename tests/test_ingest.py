@@ -150,3 +150,18 @@ def test_new_transaction_lines_are_dealt_into_more_parts_the_more_there_are(spar
     lines = line_table(spark, ["7,C,100,1,x"])
     once = I.classified_once(lines.unionByName(lines), 3 * ROWS_PER_PART)
     assert once.count() == 1 and once.rdd.getNumPartitions() == 4
+
+
+def test_the_table_is_written_whole_only_after_as_many_changes_as_it_has_rows(spark):
+    root = new_run_dir(spark, "test_whole")
+    for batch, ids in enumerate((range(40), range(15), range(10, 25), range(20, 50))):
+        lines = [f"{i},C,{batch},1,x" for i in ids]
+        at = dt.datetime(2026, 11, 1 + batch)
+        log = I.run_ingest_transactions(line_table(spark, lines, start_id=100 * batch, arrived_at=at), root)
+        if batch == 2:
+            assert {r.trans_id: r.total for r in I.current_transactions(log).collect()} == {
+                str(i): 2 if 10 <= i < 25 else 1 if i < 10 else 0 for i in range(40)
+            }
+    assert [I.WHOLE_TABLE in c["folders"] for c in log.commits()] == [True, False, False, True]
+    table = {int(r.trans_id): r.total for r in I.current_transactions(log).collect()}
+    assert table == {i: 3 if i >= 20 else 2 if i >= 10 else 1 for i in range(50)}
