@@ -11,14 +11,14 @@ Tables are seated by Gibbs sampling: all customers of a word in a restaurant are
 seated anew, given the rest, and the new seating is accepted by its weight.
 Words are sampled side by side, given the restaurants' totals of the pass
 before.  Scores use predictive probabilities averaged over the last seatings.
-Restaurants of words beyond the ``FREQUENT_WORDS`` most frequent keep one table
-per following word, which nearly all their customers have anyway.
+A single customer has a single table, so passes go over repeated pairs only.
 
 Pairs of words are dealt into buckets of bounded size by their rarer side, so no
 task gathers a frequent word from the whole corpus.  Pairs of two common words
 are scored where their text is read, from a table of bounded size.  The totals of
-frequent restaurants are a bounded table too; those of all others are sent to the
-buckets that ask for them.  Nothing that grows with the corpus reaches the driver.
+frequent restaurants are a bounded table too; those of all others are summed up and
+sent to the buckets that ask for them, before each pass and before scoring.  Nothing
+that grows with the corpus reaches the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.groups import sorted_groups
@@ -138,25 +138,36 @@ def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.
 
 
 def sample_tables(
-    words: np.ndarray, contexts: np.ndarray, customers: np.ndarray, totals: Totals, seed: int
+    words: np.ndarray,
+    contexts: np.ndarray,
+    customers: np.ndarray,
+    totals: Totals,
+    seed: int,
+    in_context: np.ndarray | None = None,
+    elsewhere: np.ndarray | int = 0,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Seatings after burn-in: tables of each pair, and tables of each of the sorted ``words`` in all restaurants."""
+    """Seatings after burn-in: tables of each pair, and tables of each of the sorted ``words`` in all restaurants.
+
+    ``in_context`` are all tables of each pair's restaurant, needed where some aren't frequent, and
+    ``elsewhere`` the tables of each distinct word in pairs that aren't given.
+    """
     draw = np.random.default_rng(seed)
     first = _starts(words)
     word_of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
     common = words[first] < len(totals.served)  # have pairs elsewhere, too
     served = totals.served[np.where(common, words[first], 0).astype(np.int64)]
-    seated = np.flatnonzero((customers > 1) & (contexts < len(totals.tables)))  # a single customer has a single table
+    seated = np.flatnonzero(customers > 1)  # a single customer has a single table
     seated = seated[np.argsort(-customers[seated], kind="stable")]
-    opened = STRENGTH + totals.discount * totals.tables[contexts[seated].astype(np.int64)]
+    in_context = totals.tables[contexts.astype(np.int64)] if in_context is None else in_context
+    opened = STRENGTH + totals.discount * in_context[seated]
     tables, weight = (customers > 0).astype(np.float64), np.full(len(seated), -np.inf)
     for sweep in range(SWEEPS):
-        of_word = np.where(common, served, _run_sums(tables, first))
+        of_word = np.where(common, served, elsewhere + _run_sums(tables, first))
         proposed, new_weight = _seat(customers[seated], opened * totals.parent(of_word)[word_of[seated]], totals.discount, draw)
         better = np.log(draw.random(len(seated))) < new_weight - weight
         tables[seated[better]], weight[better] = proposed[better], new_weight[better]
         if sweep >= BURN_IN:
-            yield tables, np.where(common, served, _run_sums(tables, first))
+            yield tables, np.where(common, served, elsewhere + _run_sums(tables, first))
 
 
 def _frequent_words(most: int):
@@ -282,36 +293,50 @@ def _merged(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_pair_row(rows[0][0], words[first], contexts[first], _run_sums(customers[order], first))])
 
 
-def _sums(before: Totals | None, frequent: int, common: int):
-    """Seat the tables of some buckets given the totals ``before``; what they add to the new totals."""
+def _first_sums(frequent: int, common: int):
+    """What some buckets add to the totals while each pair has one table."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(2 * frequent + 2 * common + 7, np.int64)
         of_context, of_word, rest = np.split(sums, [2 * frequent, 2 * frequent + 2 * common])  # views
-        for bucket, words, contexts, customers in _unpack_pairs(batches):
-            tables = (customers > 0).astype(np.float64)
-            if before is not None:
-                for tables, _ in sample_tables(words, contexts, customers, before, bucket):
-                    pass
+        for _, words, contexts, customers in _unpack_pairs(batches):
+            tables = customers > 0
             for sum_up, codes, size in ((of_context, contexts, frequent), (of_word, words, common)):
                 at = codes < size
                 for half, x in enumerate((customers, tables)):
                     sum_up[half * size : (half + 1) * size] += np.bincount(codes[at].astype(np.int64), x[at], size).astype(np.int64)
             first = _starts(words)
-            served = _run_sums(tables, first)[words[first] >= common]
+            served = _run_sums(tables.astype(np.int64), first)[words[first] >= common]
             pairs = [customers.sum(), tables.sum(), (served > 0).sum(), (customers == 1).sum(), (customers == 2).sum()]
-            rest += np.array([*pairs, (served == 1).sum(), (served == 2).sum()]).astype(np.int64)
+            rest += np.array([*pairs, (served == 1).sum(), (served == 2).sum()])
+        some = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["i", "n"])
+
+    return summed
+
+
+def _summed_changes(size: int):
+    """Changes to the totals, packed by bucket, to their sums."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                sums[_unpack(row["places"], np.int64)] += _unpack(row["changes"], np.int64)
         some = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["i", "n"])
 
     return summed
 
 
-def _totals(pairs: DataFrame, before: Totals | None, frequent: int, common: int) -> Totals:
-    """One pass over all pairs."""
-    added = pairs.mapInArrow(_sums(before, frequent, common), "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.zeros(2 * frequent + 2 * common + 7, np.int64)
-    sums[added["i"].to_numpy()] = added["n"].to_numpy()
+def _collected(added: DataFrame, size: int) -> np.ndarray:
+    rows = added.groupBy("i").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(size, np.int64)
+    sums[rows["i"].to_numpy()] = rows["n"].to_numpy()
+    return sums
+
+
+def _totals(sums: np.ndarray, frequent: int, common: int) -> Totals:
     ends = np.cumsum([frequent, frequent, common, common])
     customers, tables, counts, served, rest = np.split(sums, ends)
     tokens, all_tables, words, once, twice, single, double = map(int, rest)
@@ -319,18 +344,103 @@ def _totals(pairs: DataFrame, before: Totals | None, frequent: int, common: int)
     return Totals(customers, tables, counts, served, tokens, all_tables, words, once, twice, single, double)
 
 
-def _rare_restaurants(frequent: int):
-    """What each bucket knows of the restaurants beyond the frequent ones."""
+REPEATED = PAIRS + ", others binary"
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, _, contexts, customers in _unpack_pairs(batches):
-            at = contexts >= frequent
-            names, context = np.unique(contexts[at], return_inverse=True)
-            sums = [np.bincount(context, x, len(names)).astype(np.int64) for x in (customers[at], customers[at] > 0)]
-            columns = [pa.array(np.full(len(names), bucket, np.int32)), pa.array(names.view(np.int64)), *map(pa.array, sums)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "context", "customers", "tables"])
 
-    return summed
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs seen more than once, and how many ``others`` each of their words has."""
+    for bucket, words, contexts, customers in _unpack_pairs(batches):
+        first, again = _starts(words), customers > 1
+        others = _run_sums((customers == 1).astype(np.int64), first)[_run_sums(again.astype(np.int64), first) > 0]
+        row = _pair_row(bucket, words[again], contexts[again], customers[again])
+        yield row.append_column("others", pa.array([_pack(others)], pa.binary()))
+
+
+SHARES = "home int, bucket int, contexts binary, customers binary, tables binary"
+SHARE_TYPES = pa.schema([("home", pa.int32()), ("bucket", pa.int32())] + [(c, pa.binary()) for c in ("contexts", "customers", "tables")])
+SEATED_TYPES = pa.schema([*SHARE_TYPES, ("places", pa.binary()), ("changes", pa.binary())])
+WHOLE_TYPES = pa.schema([SHARE_TYPES.field(c) for c in ("bucket", "contexts", "customers", "tables")])
+
+
+def _shares(bucket: int, contexts: np.ndarray, customers: np.ndarray, tables: np.ndarray, frequent: int, homes: int) -> list[dict]:
+    """What a bucket's pairs add to the restaurants beyond the frequent ones, by the home where each is summed up."""
+    rare = contexts >= frequent
+    names, context = np.unique(contexts[rare], return_inverse=True)
+    sums = [np.bincount(context, x[rare], len(names)).astype(np.int64) for x in (customers, tables)]
+    return [
+        {"home": home, "bucket": bucket, "contexts": _pack_words(names[at]), "customers": _pack(sums[0][at]), "tables": _pack(sums[1][at])}
+        for home, at in _slices((mix(names) % np.uint64(homes)).astype(np.int32))
+    ]
+
+
+def _first_shares(frequent: int, homes: int, only_ask: bool = False):
+    """Shares while each pair has one table; or empty ones, which ask for the sums."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, _, contexts, customers in _unpack_pairs(batches):
+            customers = customers * (not only_ask)
+            yield pa.RecordBatch.from_pylist(_shares(bucket, contexts, customers, customers > 0, frequent, homes), SHARE_TYPES)
+
+    return shared
+
+
+def _whole_restaurants(group: pa.Table) -> pa.Table:
+    """Sum up the restaurants of one home, and answer each bucket that has a share; those without a bucket only add."""
+    rows = group.to_pylist()
+    contexts = [_unpack_words(r["contexts"]) for r in rows]
+    names, context = np.unique(np.concatenate(contexts), return_inverse=True)
+    sums = {c: np.bincount(context, np.concatenate([_unpack(r[c], np.int64) for r in rows])).astype(np.int64) for c in ("customers", "tables")}
+    out, start = [], 0
+    for row, n in zip(rows, map(len, contexts), strict=True):
+        if row["bucket"] is not None:
+            at = context[start : start + n]
+            out.append({"bucket": row["bucket"], "contexts": row["contexts"], **{c: _pack(x[at]) for c, x in sums.items()}})
+        start += n
+    return pa.Table.from_pylist(out, WHOLE_TYPES)
+
+
+def _restaurants_of(contexts: np.ndarray, totals: Totals, rarer: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables of each context's restaurant; several rows of ``rarer`` on one add up."""
+    frequent = contexts < len(totals.tables)
+    at = np.where(frequent, contexts, 0).astype(np.int64)
+    found = (totals.customers[at], totals.tables[at])
+    if not frequent.all():
+        rows = rarer.to_pylist()
+        names, context = np.unique(np.concatenate([_unpack_words(r["contexts"]) for r in rows]), return_inverse=True)
+        asking = np.searchsorted(names, contexts[~frequent])
+        for known, column in zip(found, ("customers", "tables"), strict=True):
+            known[~frequent] = np.bincount(context, np.concatenate([_unpack(r[column], np.int64) for r in rows]))[asking]
+    return found
+
+
+def _seated(before: Totals, homes: int):
+    """Seat the repeated pairs of a bucket given the totals ``before``; what they add to the first totals and shares."""
+    frequent, common = len(before.tables), len(before.served)
+
+    def seated(repeated: pa.Table, rarer: pa.Table) -> pa.Table:
+        if not repeated.num_rows:
+            return SEATED_TYPES.empty_table()
+        bucket, words, contexts, customers = next(_unpack_pairs(repeated.to_batches()))
+        others = _unpack(repeated["others"][0].as_py(), np.int64)
+        in_context = _restaurants_of(contexts, before, rarer)[1]
+        for tables, _ in sample_tables(words, contexts, customers, before, bucket, in_context, others):
+            pass
+        more = tables.astype(np.int64) - 1
+        changes = np.zeros(2 * frequent + 2 * common + 7, np.int64)
+        for codes, start, size in ((contexts, frequent, frequent), (words, 2 * frequent + common, common)):
+            at = codes < size
+            changes[start : start + size] = np.bincount(codes[at].astype(np.int64), more[at], size)
+        first = _starts(words)
+        rarer_word = words[first] >= common
+        served = (others + np.diff(np.append(first, len(words))))[rarer_word]
+        now = served + _run_sums(more, first)[rarer_word]
+        changes[-6] = more.sum()
+        changes[-2:] = [(now == n).sum() - (served == n).sum() for n in (1, 2)]
+        some = np.flatnonzero(changes)
+        rows = _shares(bucket, contexts, np.zeros(len(more)), more, frequent, homes)
+        return pa.Table.from_pylist([*rows, {"places": _pack(some), "changes": _pack(changes[some])}], SEATED_TYPES)
+
+    return seated
 
 
 def _common_pairs(common: int):
@@ -351,7 +461,7 @@ def _predict(
     ``restaurants`` are the customers and tables of each pair's context.
     """
     own, parent, seatings = np.zeros(len(words)), 0.0, 0
-    for tables, of_word in sample_tables(words, contexts, customers, totals, seed):
+    for tables, of_word in sample_tables(words, contexts, customers, totals, seed, restaurants[1]):
         own += customers - totals.discount * tables
         parent = parent + totals.parent(of_word)
         seatings += 1
@@ -427,15 +537,7 @@ def _scored(totals: Totals):
         pair_of[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
         words, contexts, customers = words[first], contexts[first], _run_sums(learned[order], first)
 
-        frequent = contexts < len(totals.tables)
-        at = np.where(frequent, contexts, 0).astype(np.int64)
-        names = restaurants["context"].to_numpy().view(np.uint64)
-        by_name = np.argsort(names)
-        asking = by_name[np.searchsorted(names, contexts[~frequent], sorter=by_name)]
-        of_context = (totals.customers[at], totals.tables[at])
-        for known, name in zip(of_context, ("customers", "tables"), strict=True):
-            known[~frequent] = restaurants[name].to_numpy()[asking]
-
+        of_context = _restaurants_of(contexts, totals, restaurants)
         values = _predict(words, contexts, customers, of_context, totals, asked["bucket"][0].as_py())
         out, start = [], 0
         for row, document, n in zip(rows, documents, times, strict=True):
@@ -499,9 +601,33 @@ def score_texts(
     pairs = materialize(
         texts.mapInArrow(_pairs(vocabulary), PAIRS).groupBy("bucket").applyInArrow(_merged, PAIRS), "word-pairs"
     )
-    totals = None
-    for _ in range(passes + 1):
-        totals = _totals(pairs, totals, frequent, common)
+    size_of_totals, homes = 2 * frequent + 2 * common + 7, vocabulary.buckets
+    first_sums = _collected(pairs.mapInArrow(_first_sums(frequent, common), "i long, n long"), size_of_totals)
+    totals = _totals(first_sums, frequent, common)
+
+    def whole(shares: DataFrame) -> DataFrame:
+        return shares.groupBy("home").applyInArrow(_whole_restaurants, "bucket int, contexts binary, customers binary, tables binary")
+
+    no_answer = F.lit(None).cast("int").alias("bucket")
+    shares = pairs.mapInArrow(_first_shares(frequent, homes), SHARES)
+    silent = shares.select("home", no_answer, "contexts", "customers", "tables")
+    added = None
+    if passes:
+        repeated = materialize(pairs.mapInArrow(_repeated, REPEATED), "repeated-pairs")
+        asking = repeated.drop("others").mapInArrow(_first_shares(frequent, homes, only_ask=True), SHARES)
+        first_tables = materialize(whole(silent.union(asking)), "first-tables")
+    for _ in range(passes):
+        known = first_tables if added is None else first_tables.union(whole(added))
+        seated = materialize(
+            repeated.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
+                _seated(totals, homes), SHARES + ", places binary, changes binary"
+            ),
+            "seated-pairs",
+        )
+        changes = seated.where("places IS NOT NULL").select("places", "changes")
+        changed = _collected(changes.mapInArrow(_summed_changes(size_of_totals), "i long, n long"), size_of_totals)
+        totals = _totals(first_sums + changed, frequent, common)
+        added = seated.where("home IS NOT NULL").select("home", "bucket", "contexts", "customers", "tables")
 
     # At most one row for each two common words.
     often = pairs.mapInArrow(_common_pairs(common), "pair long, customers long").toArrow()
@@ -511,9 +637,9 @@ def score_texts(
     at = contexts.astype(np.int64)
     known, base, model = _predict(words, contexts, customers, (totals.customers[at], totals.tables[at]), totals, vocabulary.buckets)
 
-    parts = pairs.mapInArrow(_rare_restaurants(frequent), "bucket int, context long, customers long, tables long")
-    whole = Window.partitionBy("context")
-    restaurants = parts.select("bucket", "context", *[F.sum(c).over(whole).alias(c) for c in ("customers", "tables")])
+    if added is not None:
+        shares = shares.union(added.select("home", no_answer, "contexts", "customers", "tables"))
+    restaurants = whole(shares)
     asked = texts.mapInArrow(
         _asked(vocabulary, (known, base, model.astype(np.float32))),
         "bucket int, chunk long, learning int, words binary, contexts binary, documents binary, times binary, "

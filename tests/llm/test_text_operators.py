@@ -264,6 +264,21 @@ def test_rare_words_predict_what_follows_them(spark):
     assert language_model.score_texts(table.limit(0), F.lit(False)).count() == 0
 
 
+def test_restaurants_of_rare_words_are_seated_like_frequent_ones(spark):
+    """Scores hardly depend on how many words have small codes, over one bucket or many."""
+    draw = random.Random(3)
+    texts = [(i, " ".join(f"w{int(40 * draw.random() ** 3)}" for _ in range(100))) for i in range(100)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def per_token(**sizes):
+        rows = language_model.score_texts(table, F.col("doc_id") % 5 == 0, common_words=2, **sizes).collect()
+        return sum(r.score for r in rows) / sum(r.n_tokens for r in rows)
+
+    expected = per_token()
+    for bucket_bytes in (20_000_000, 2000):
+        assert per_token(frequent_words=2, bucket_bytes=bucket_bytes) == pytest.approx(expected, abs=4e-4)
+
+
 def test_predictions_sum_to_one():
     """In a restaurant with 30 of 40 known words, over all words and the event of a new one."""
     words, customers = np.arange(1, 41, dtype=np.uint64), np.maximum(np.arange(-9, 31), 0)
