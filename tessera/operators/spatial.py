@@ -7,7 +7,9 @@ by the grid (or by the distinct coordinates), not by the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
@@ -185,15 +187,18 @@ def hotspot_regions(scores: DataFrame, min_score: float = 3.0, grid: Grid = STAN
     )
 
 
+def _squared_distances(centers: list[tuple[float, float]]) -> Column:
+    x, y = F.col("x"), F.col("y")
+    return F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centers])
+
+
 def _with_nearest(df: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     """Add ``near`` = struct(d2, id) of the nearest center; ties go to the lower id.
 
     The squared distances form one array per row; ``array_position`` of its
     minimum is the first (lowest) index reaching it.
     """
-    x, y = F.col("x"), F.col("y")
-    dists = F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centers])
-    df = bind_columns(df, {"_d": dists})
+    df = bind_columns(df, {"_d": _squared_distances(centers)})
     best = F.array_min("_d")
     near = F.struct(best.alias("d2"), (F.array_position("_d", best) - 1).cast("int").alias("id"))
     return df.withColumn("near", near).drop("_d")
@@ -208,7 +213,7 @@ def _seed_centers(weighted: DataFrame, k: int, seed: int) -> list[tuple[float, f
     if n_points <= k:  # each point is its own center
         return [(r.x, r.y) for r in weighted.orderBy("x", "y").collect()]
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(weighted)
-    model = KMeans(k=min(k, n_points), seed=seed, weightCol="w", maxIter=50, tol=1e-6).fit(vectors)
+    model = KMeans(k=min(k, n_points), seed=seed, weightCol="w", maxIter=200, tol=1e-6).fit(vectors)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     if len(centers) < k:
         extra = weighted.orderBy(F.xxhash64(F.lit(seed), "x", "y")).limit(k).collect()
@@ -220,6 +225,58 @@ def _seed_centers(weighted: DataFrame, k: int, seed: int) -> list[tuple[float, f
     return centers
 
 
+_SQUARES = 512  # along the longer side of the points' bounding box
+
+
+def _squares(points: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Points with the square each lies in, a summary of each occupied square, and their side.
+
+    A summary has the middle ``x, y`` of the square, its number ``n`` of points, the sums ``dx, dy`` of
+    their offsets from the middle, and the sum ``dd`` of their squared distances from it.
+    """
+    ends = [f(c) for f in (F.min, F.max) for c in ("x", "y")]
+    x0, y0, x1, y1 = points.agg(*ends).first()
+    if x0 is None:
+        raise ValueError("no points to cluster")
+    side = max(x1 - x0, y1 - y0) / _SQUARES or 1.0
+    placed = points.withColumns(
+        {"i": F.floor((F.col("x") - x0) / side).cast("int"), "j": F.floor((F.col("y") - y0) / side).cast("int")}
+    )
+    middle = {"mx": (F.col("i") + 0.5) * side + x0, "my": (F.col("j") + 0.5) * side + y0}
+    off_x, off_y = F.col("x") - F.col("mx"), F.col("y") - F.col("my")
+    summaries = (
+        placed.withColumns(middle).groupBy("i", "j")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(off_x).alias("dx"),
+            F.sum(off_y).alias("dy"),
+            F.sum(off_x * off_x + off_y * off_y).alias("dd"),
+        )
+        .withColumns(middle).withColumnsRenamed({"mx": "x", "my": "y"})
+    )
+    return placed, summaries, side
+
+
+def _settled_squares(squares: DataFrame, centers: list[tuple[float, float]], reach: float) -> tuple[DataFrame, dict[int, Row]]:
+    """Squares in which points can have different nearest centers, and sums over the others by center.
+
+    ``reach`` is how far a point may be from the middle of its square, and a center from its place
+    here, together.  The sums are ``n``, and ``dx, dy, dd`` as for squares, but about the center.
+    """
+    near = _with_nearest(squares.withColumn("_sorted", F.array_sort(_squared_distances(centers))), centers)
+    ahead = F.sqrt(F.get("_sorted", 1)) - F.sqrt(F.get("_sorted", 0))
+    near = near.withColumn("settled", F.coalesce(ahead > 2 * reach, F.lit(True))).withColumn("id", F.col("near.id"))
+    center = F.get(F.array(*[F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y")) for cx, cy in centers]), F.col("id"))
+    n, off_x, off_y = F.col("n"), F.col("x") - center["x"], F.col("y") - center["y"]
+    sums = near.where("settled").groupBy("id").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("dx") + n * off_x).alias("dx"),
+        F.sum(F.col("dy") + n * off_y).alias("dy"),
+        F.sum(F.col("dd") + 2 * (off_x * F.col("dx") + off_y * F.col("dy")) + n * F.col("near.d2")).alias("dd"),
+    )
+    return near.where("NOT settled").select("i", "j"), {r.id: r for r in sums.collect()}
+
+
 def kmeans(
     points: DataFrame,
     k: int = 12,
@@ -228,54 +285,70 @@ def kmeans(
 ) -> DataFrame:
     """Lloyd's k-means on 2-D points until the centers stop moving.
 
-    Points are first reduced to distinct coordinates with a weight, which
-    the rounds then scan from cache.  Starting centers come from Spark ML's
-    weighted k-means (k-means|| seeding); exact rounds follow, each one
-    aggregation into k rows (the only data the driver sees), until the
-    assignment is a fixed point.  A center left without points is moved
+    Points are first summed up by small squares, whose number is bounded.
+    Starting centers come from Spark ML's weighted k-means (k-means||
+    seeding) over the squares.  Exact rounds over all points follow, until
+    the assignment is a fixed point.  While no center has moved far, all points of
+    most squares keep the same nearest center, so a round takes their sums, and looks at single
+    points only in squares between two centers.  The driver sees k rows a round.
+    A center left without points is moved
     to the point farthest from its center.  Returns the
     centers used for the final assignment with that assignment's counts and
     sum of squared distances: ``center_id, cx, cy, point_count, sse``.
     """
-    weighted = (
-        points.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
-        .groupBy("x", "y")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    centers = _seed_centers(weighted, k, seed)
-    if not centers:
-        weighted.unpersist()
-        raise ValueError("no points to cluster")
+    stored = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    exact = stored.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    placed, summaries, side = _squares(exact)
+    squares = summaries.persist(StorageLevel.MEMORY_AND_DISK)
+    held = [stored, squares]
+    means = squares.select((F.col("x") + F.col("dx") / F.col("n")).alias("x"), (F.col("y") + F.col("dy") / F.col("n")).alias("y"), F.col("n").alias("w"))
+    few = squares.count() <= k
+    centers = _seed_centers(exact.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")) if few else means, k, seed)
+    slack = radius = side * 0.5**0.5
+    before = None
     while True:
-        near = _with_nearest(weighted, centers)
-        stats = {
-            r.id: r
-            for r in near.groupBy(F.col("near.id").alias("id"))
-            .agg(
-                F.sum(F.col("w") * F.col("x")).alias("sx"),
-                F.sum(F.col("w") * F.col("y")).alias("sy"),
-                F.sum("w").alias("n"),
-                F.sum(F.col("w") * F.col("near.d2")).alias("sse"),
-            )
-            .collect()
-        }
+        if before is None or max(math.dist(a, b) for a, b in zip(centers, before)) > slack:
+            before = list(centers)
+            unsettled, settled = _settled_squares(squares, before, 1.001 * (radius + slack))
+            if len(held) > 2:
+                held.pop().unpersist()
+            single = placed.join(F.broadcast(unsettled), ["i", "j"], "left_semi").groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+            held.append(single.persist(StorageLevel.MEMORY_AND_DISK))
+        # Sums about the centers' places before, for both kinds of points.
+        near = _with_nearest(held[-1], centers).withColumn("id", F.col("near.id"))
+        place = F.get(F.array(*[F.struct(F.lit(cx).alias("x"), F.lit(cy).alias("y")) for cx, cy in before]), F.col("id"))
+        sums = near.groupBy("id").agg(
+            F.sum("w").alias("n"),
+            F.sum(F.col("w") * (F.col("x") - place["x"])).alias("dx"),
+            F.sum(F.col("w") * (F.col("y") - place["y"])).alias("dy"),
+            F.sum(F.col("w") * F.col("near.d2")).alias("sse"),
+        )
+        looked_at = {r.id: r for r in sums.collect()}
+        stats = {}
+        for i, ((cx, cy), (bx, by)) in enumerate(zip(centers, before)):
+            n, dx, dy, sse = 0, 0.0, 0.0, 0.0
+            if i in settled:
+                s = settled[i]
+                n, dx, dy = s.n, s.dx, s.dy
+                sse = s.dd - 2 * ((cx - bx) * dx + (cy - by) * dy) + n * ((cx - bx) ** 2 + (cy - by) ** 2)
+            if i in looked_at:
+                s = looked_at[i]
+                n, dx, dy, sse = n + s.n, dx + s.dx, dy + s.dy, sse + s.sse
+            if n:
+                stats[i] = (n, bx + dx / n, by + dy / n, max(sse, 0.0))
         empty = [i for i in range(len(centers)) if i not in stats]
         if empty:
-            far = near.orderBy(F.desc("near.d2"), "x", "y").limit(len(empty)).collect()
+            far = _with_nearest(exact, centers).select("x", "y", "near.d2").distinct().orderBy(F.desc("d2"), "x", "y").limit(len(empty)).collect()
             for i, r in zip(empty, far):
                 centers[i] = (r.x, r.y)
             continue
-        moved = [(stats[i].sx / stats[i].n, stats[i].sy / stats[i].n) for i in range(len(centers))]
+        moved = [stats[i][1:3] for i in range(len(centers))]
         shift = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(moved, centers))
         if shift <= tolerance * max(1.0, max(abs(v) for c in centers for v in c)):
-            weighted.unpersist()
-            spark = points.sparkSession
-            rows = [
-                (i, float(centers[i][0]), float(centers[i][1]), int(stats[i].n), float(stats[i].sse))
-                for i in range(len(centers))
-            ]
-            return spark.createDataFrame(
+            for df in held:
+                df.unpersist()
+            rows = [(i, float(cx), float(cy), int(stats[i][0]), float(stats[i][3])) for i, (cx, cy) in enumerate(centers)]
+            return points.sparkSession.createDataFrame(
                 rows, "center_id int, cx double, cy double, point_count long, sse double"
             )
         centers = moved

@@ -21,6 +21,25 @@ def test_kmeans_is_a_fixed_point(spark):
         assert np.allclose(mine.mean(axis=0), centers[i], atol=1e-6)
 
 
+def test_kmeans_rounds_look_at_few_single_points(spark):
+    """Evenly spread points: most squares have one nearest center, also after it moved a little."""
+    rng = np.random.default_rng(8)
+    pts, centers = rng.uniform(0, 1000, size=(20_000, 2)), [(200.0, 300.0), (700.0, 250.0), (500.0, 800.0)]
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "x double, y double")
+    placed, squares, side = S._squares(df)
+    unsettled, sums = S._settled_squares(squares, centers, 2 * side)
+    single = np.array(placed.join(unsettled, ["i", "j"], "left_semi").select("x", "y").collect())
+    assert 0 < len(single) < len(pts) / 20
+    rest = np.array(sorted(set(map(tuple, pts)) - set(map(tuple, single))))
+    for dx, dy in ((0, 0), (side / 2, -side / 2)):
+        moved = np.array(centers) + [(dx, dy), (0, 0), (-dx, dy)]
+        nearest = ((rest[:, None, :] - moved[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        for i, center in enumerate(centers):
+            off = rest[nearest == i] - center
+            assert sums[i].n == len(off) and np.allclose(off.sum(axis=0), (sums[i].dx, sums[i].dy))
+            assert np.isclose((off**2).sum(), sums[i].dd)
+
+
 def test_quadtree_laws(spark):
     rows = [(float(x), float(y)) for x in range(1, 400, 3) for y in range(1, 400, 3)] + [(5.0, 5.0)] * 50
     df = spark.createDataFrame(rows, "x float, y float")
