@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_day
 from tessera.operators import grid as G
 from tessera.operators import words as W
-from tessera.plans.store import CommitLog, bucket_of, write_folder
+from tessera.plans.store import CommitLog, bucket_of, files_side_by_side, write_folder
 from tessera.sources import landing
 from tessera.sources.tables import ROWS_PER_PART, deal, new_run_dir, read_table
 
@@ -67,13 +67,8 @@ def store_lines(classified: DataFrame, log: CommitLog, columns: tuple[str, ...])
     rows = classified.withColumns(
         {"line": F.when(F.col("reason").isNotNull(), F.col("line")), "accepted": F.col("reason").isNull()}
     ).select(*dict.fromkeys(QUARANTINE_COLUMNS + columns), "accepted")
-    conf, open_files = classified.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(open_files)
-    conf.set(open_files, "2")
-    try:
+    with files_side_by_side(classified.sparkSession, 2):
         return {"lines": write_folder(rows, log.new_folder("lines"), "accepted")}
-    finally:
-        conf.set(open_files, before)
 
 
 def loaded_points(log: CommitLog) -> DataFrame:

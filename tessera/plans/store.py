@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +133,18 @@ def replace_rows(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, updates: stored.join(updates.select(key), key, "left_anti").unionByName(updates)
 
 
+@contextmanager
+def files_side_by_side(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a writing task have up to ``most`` files open at once; otherwise Spark first sorts its rows by folder."""
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(open_files)
+    spark.conf.set(open_files, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(open_files, before)
+
+
 def write_folder(df: DataFrame, path: str, *partition_by: str) -> str:
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
