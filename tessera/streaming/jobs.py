@@ -182,9 +182,7 @@ def stream_windowed_cell_counts(lines: DataFrame, root: str, delay_hours: int =
         seen = log.state()
         latest = F.lit(int(seen) if seen else None).cast("long")
         kept = drop_late_rows(reduced, "batch_ts", "arrived_at", delay_hours, F.timestamp_micros(latest))
-        counts = kept.groupBy(utc_hour("batch_ts").alias("window_start"), "cell_id").agg(
-            F.sum("point_count").alias("point_count")
-        )
+        counts = kept.select(utc_hour("batch_ts").alias("window_start"), "cell_id", "point_count")
         newest = reduced.agg(F.max(F.unix_micros("batch_ts"))).first()[0]
         now = max((int(x) for x in (seen, newest) if x is not None), default=None)
         still_open = log.read("open", WINDOW_SCHEMA, latest_only=True).unionByName(counts)
