@@ -121,6 +121,14 @@ def _run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) if len(starts) else values[:0]
 
 
+def _stable_order(numbers: np.ndarray, end: int) -> np.ndarray:
+    """``np.argsort(numbers, kind="stable")`` of whole numbers from 0 to below ``end``, mostly by a plain sort, which is faster."""
+    bits = len(numbers).bit_length()
+    if int(end).bit_length() + bits > 63:
+        return np.argsort(numbers, kind="stable")
+    return np.sort((numbers.astype(np.int64) << bits) | np.arange(len(numbers))) & ((1 << bits) - 1)
+
+
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Seat each word's customers one after the other: tables, and log weight of the seating.
 
@@ -186,12 +194,18 @@ def _frequent_words(most: int):
 
 def _pack(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, compressed."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+    planes = np.empty((values.itemsize, len(values)), np.uint8)
+    for plane, column in zip(planes, values.view(np.uint8).reshape(len(values), values.itemsize).T, strict=True):
+        plane[:] = column
+    return zstandard.compress(planes, 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+    values = np.empty(planes.shape[1], kind)
+    for column, plane in zip(values.view(np.uint8).reshape(len(values), values.itemsize).T, planes, strict=True):
+        column[:] = plane
+    return values
 
 
 def _pack_words(words: np.ndarray) -> bytes:
@@ -219,11 +233,15 @@ class Chunk:
 def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Chunk]:
     def chunk(number: int, texts: list[tuple[bool, int | None, np.ndarray]]) -> Chunk:
         texts.sort(key=lambda t: t[0])  # held out last
-        tokens = np.array([len(words) for _, _, words in texts])
-        names, word = np.unique(np.concatenate([words for _, _, words in texts]), return_inverse=True)
+        tokens = np.array([len(words) + 1 for _, _, words in texts])
+        distinct = pa.array(np.concatenate([x for _, _, words in texts for x in (words, border)])).dictionary_encode()
+        hashes = distinct.dictionary.to_numpy()
+        codes = np.where(hashes == 0, np.uint64(0), vocabulary.encode(hashes))  # each distinct word is looked up once
+        names, name = np.unique(codes, return_inverse=True)
+        word = name[distinct.indices.to_numpy()]
         context = np.concatenate(([0], word[:-1]))  # the border that ends a text is the context of the next one's start
         pair = word * len(names) + context
-        order = np.argsort(pair, kind="stable")  # documents stay in order
+        order = _stable_order(pair, len(names) ** 2)  # documents stay in order
         pair, document = pair[order], np.repeat(np.arange(len(texts), dtype=np.uint32), tokens)[order]
         first = _starts(pair, document)
         times = np.diff(np.append(first, len(pair))).astype(np.uint32)
@@ -237,7 +255,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
             for words, out, i in zip(word_hashes(part["text"].to_pylist()), part["held_out"], part["doc_id"], strict=True):
-                held.append((out.as_py(), i.as_py(), np.concatenate((vocabulary.encode(words), border))))
+                held.append((out.as_py(), i.as_py(), words))
                 size += len(words) + 1
             if size >= CHUNK_TOKENS:
                 yield chunk(number, held)
@@ -248,7 +266,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
 
 def _slices(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket with the places of its rows, in order."""
-    order = np.argsort(buckets, kind="stable")
+    order = _stable_order(buckets, int(buckets.max(initial=0)) + 1)
     first = _starts(buckets[order])
     for start, places in zip(first, np.split(order, first[1:]), strict=False):
         yield int(buckets[order[start]]), places
